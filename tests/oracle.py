@@ -1,0 +1,82 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("date", v.isoformat())
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("f", round(v, 12))
+    if isinstance(v, decimal.Decimal):
+        return ("f", round(float(v), 12))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("i", v)
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    return ("s", str(v))
+
+
+def spark_rows(df) -> Counter:
+    out = Counter()
+    for row in df.collect():
+        vals = []
+        for v in row:
+            if hasattr(v, "asDict"):
+                v = tuple(v)
+            vals.append(_norm(v))
+        out[tuple(vals)] += 1
+    return out
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    out = Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
+    return cols, out
+
+
+def compare(df, con, sql: str) -> str | None:
+    """None when equal as multisets with the same column names, else a message."""
+    cols, want = duck_rows(con, sql)
+    if list(df.columns) != cols:
+        return f"columns differ: spark {df.columns} vs sql {cols}"
+    got = spark_rows(df)
+    if got == want:
+        return None
+    missing = want - got
+    extra = got - want
+    return (
+        f"rows differ: spark {sum(got.values())}, sql {sum(want.values())}; "
+        f"only in sql {list(missing.items())[:3]}; only in spark {list(extra.items())[:3]}"
+    )
