@@ -8,12 +8,13 @@ replacing the earlier one, and the job returns the table as written.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import session
+from tallyhouse.plans import build, changelog, quality
 from tallyhouse.plans.models import Models, Report
+from tallyhouse.sources import tables
+from tallyhouse.sources.logs import read_checkpoints, read_logs
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -22,10 +23,8 @@ def _models(spark: SparkSession, folder: str) -> Models:
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, area: str = "marts") -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing it) and return the written table."""
-    path = os.path.join(session.warehouse_dir(spark), area, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Publish ``df`` as the new build of table ``name`` and return the table as written."""
+    return tables.publish(spark, df, area, name)
 
 
 # staging
@@ -158,3 +157,125 @@ def motions_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def motions_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder).motions_by_party
+
+
+# change logs and loader bookkeeping
+def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.all_latest_versions(read_logs(spark, folder))
+
+
+def latest_versions_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.latest_versions_as_of(read_logs(spark, folder))
+
+
+def checkpoint_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog.checkpoint_positions(read_checkpoints(spark, folder))
+
+
+def checkpoint_history(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog.checkpoint_history(read_checkpoints(spark, folder))
+
+
+def change_log_status(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.change_log_status(
+        spark, read_logs(spark, folder), read_checkpoints(spark, folder)
+    )
+
+
+def scope_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.scope_snapshot(read_logs(spark, folder))
+
+
+def extract_day_slice(spark: SparkSession, folder: str, day=changelog.SAMPLE_DAY) -> DataFrame:
+    """Export the sample around ``day`` to a fresh folder; returns the rows written."""
+    session.configure(spark)
+    out = session.fresh_dir(spark, "day-slice")
+    return changelog.extract_day_slice(read_logs(spark, folder), day, out)
+
+
+# data tests
+def _checked(spark: SparkSession, folder: str, check) -> DataFrame:
+    return check(_models(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_unique)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_not_null)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_relationships)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_accepted_values)
+
+
+def check_single_row(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_single_row)
+
+
+def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return quality.check_freshness(read_checkpoints(spark, folder))
+
+
+def check_one_party_vote(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_one_party_vote)
+
+
+def check_one_vote_per_party_key(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_one_vote_per_party_key)
+
+
+def check_party_seats_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_party_seats_fit)
+
+
+def check_roll_call_fits(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_roll_call_fits)
+
+
+def check_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_agreement_counts)
+
+
+def check_active_party(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_active_party)
+
+
+def check_member_has_seat(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_member_has_seat)
+
+
+def check_actor_has_case(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked(spark, folder, quality.check_actor_has_case)
+
+
+def check_feed_snapshot_parity(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return quality.check_feed_snapshot_parity(read_logs(spark, folder))
+
+
+def check_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return build.check_contract(spark, folder)
+
+
+# warehouse jobs
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_warehouse(spark, folder)
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return build.run_data_tests(spark, folder)
+
+
+def build_report(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_report(spark, folder)

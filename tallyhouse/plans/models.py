@@ -55,12 +55,24 @@ class Models:
         scope_start: dt.date = core.SCOPE_START,
         as_of: dt.date = core.DEFAULT_AS_OF,
         terms: tuple[core.Term, ...] = core.TERMS,
+        preset: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.logs = logs
         self.scope_start = scope_start
         self.as_of = as_of
         self.terms = terms
+        for name, df in (preset or {}).items():
+            self.set(name, df)
+
+    def set(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (say, a materialized table) as model ``name`` from now on.
+
+        Models not yet built then build on it; those already built keep their plan.
+        """
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise KeyError(f"unknown model {name!r}")
+        self.__dict__[name] = df
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Models":
