@@ -9,12 +9,13 @@ replacing the earlier one, and the job returns the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse import session
+from tallyhouse import session, specs
 from tallyhouse.plans import build, changelog, quality
 from tallyhouse.plans.models import Models, Report
-from tallyhouse.sources import tables
-from tallyhouse.sources.logs import read_checkpoints, read_logs
+from tallyhouse.sources import feed, tables
+from tallyhouse.sources.logs import read_checkpoints, read_feed_pages, read_logs
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -279,3 +280,33 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_report(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_report(spark, folder)
+
+
+# feed pages
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.distinct_entries(feed.parse_feed_pages(read_feed_pages(spark, folder)))
+
+
+def parse_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return feed.parse_feed_pages(read_feed_pages(spark, folder))
+
+
+def conform_feed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return feed.conformed_timestamps(_entries(spark, folder))
+
+
+def resolve_feed_links(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return feed.resolved_links(_entries(spark, folder))
+
+
+def land_person_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Person entries of the feed as typed, allowlisted person-log rows."""
+    session.configure(spark)
+    person = specs.BY_NAME["Persoon"]
+    rows = feed.land_feed_rows(
+        _entries(spark, folder), person, F.lit(None).cast("string"), F.current_timestamp()
+    )
+    return rows.drop("batch_id", "loaded_at")

@@ -16,6 +16,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Feed pages are up to ~150 KB of XML each: small Arrow batches keep the parsing
+    # helper's memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 WAREHOUSE_DIR_KEY = "tallyhouse.warehouse.dir"

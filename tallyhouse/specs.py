@@ -44,6 +44,16 @@ class Column:
     type: T.DataType
     kind: str = "field"
     target: str | None = None
+    source: str | None = None
+
+    @property
+    def odata_name(self) -> str:
+        """The property holding this column in an OData snapshot item."""
+        if self.kind == "link":
+            return f"{self.target}_Id"
+        if self.kind == "links":
+            return self.target or ""
+        return self.source or "".join(part.capitalize() for part in self.name.split("_"))
 
     @property
     def match_key(self) -> str:
@@ -211,8 +221,8 @@ ENTITIES: tuple[Entity, ...] = (
         (
             _f("nummer", BIGINT),
             _f("afkorting"),
-            _f("naam_nl"),
-            _f("naam_en"),
+            Column("naam_nl", STRING, source="NaamNL"),
+            Column("naam_en", STRING, source="NaamEN"),
             _f("aantal_zetels", BIGINT),
             _f("datum_actief", TIMESTAMP),
             _f("datum_inactief", TIMESTAMP),
