@@ -1,0 +1,39 @@
+"""Every query with a reference statement in DuckDB SQL matches it, on two table sets.
+
+The SQL lives beside each query's code; here it runs in DuckDB over the same
+Parquet tables (as views under their table names) and the results are compared as
+multisets with equal column names.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tallyhouse.plans import jobs
+from tallyhouse.plans.changelog import CHANGELOG_SQL
+from tallyhouse.plans.models import CORE, MARTS, REPORT, STAGING, model_reference_sql
+from tallyhouse.plans.quality import QUALITY_SQL
+from tests import oracle
+
+MODEL_QUERIES = [q for q in STAGING + CORE + MARTS + REPORT if q not in ("dim_term", "dim_date")]
+REFERENCE = {
+    **{q: model_reference_sql(q) for q in MODEL_QUERIES},
+    **QUALITY_SQL,
+    **CHANGELOG_SQL,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    return folder, oracle.duck(folder)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_query_matches_reference_sql(spark, tables, name):
+    folder, con = tables
+    df = getattr(jobs, name)(spark, folder)
+    problem = oracle.compare(df, con, REFERENCE[name])
+    assert problem is None, problem
