@@ -25,11 +25,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse import specs
+from tallyhouse import session, specs
 from tallyhouse.sources import feed
 from tallyhouse.sources.logs import table_path
 
@@ -98,12 +97,25 @@ class FeedBatchWriter:
         rows = [(e.name.lower(), e.name, self.positions.get(e.name)) for e in specs.ENTITIES]
         return self.spark.createDataFrame(rows, "_key string, _entity string, _start bigint")
 
-    def _already_landed(self, entity: specs.Entity) -> DataFrame:
-        log = self.spark.read.schema(entity.schema).parquet(table_path(self.log_dir, entity.table))
-        start = self.positions[entity.name]
-        return log.filter((F.col("resume_token") > start) & (F.col("origin") == "feed")).select(
-            "resume_token"
-        )
+    def _already_landed(self) -> DataFrame:
+        """(entity, token) of feed rows this run's earlier micro-batches appended.
+
+        Only tokens above the run-start checkpoint are read (a pushed Parquet filter).
+        """
+        frames = []
+        for entity in specs.ENTITIES:
+            if entity.name not in self.positions:
+                continue
+            log = self.spark.read.schema(entity.schema).parquet(table_path(self.log_dir, entity.table))
+            frames.append(
+                log.filter(
+                    (F.col("resume_token") > self.positions[entity.name]) & (F.col("origin") == "feed")
+                ).select(F.lit(entity.name).alias("_entity"), "resume_token")
+            )
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
 
     def __call__(self, pages: DataFrame, micro_batch: int) -> None:
         parsed = feed.distinct_entries(feed.parse_feed_pages(pages))
@@ -116,7 +128,7 @@ class FeedBatchWriter:
                 F.concat(F.lit("feed entity never bootstrapped: "), F.col("entity"))
             ).cast("boolean"),
         ).otherwise(F.col("resume_token") > F.col("_start"))
-        fresh = known.filter(above)
+        fresh = known.filter(above).join(self._already_landed(), ["_entity", "resume_token"], "left_anti")
         chunk = F.floor(
             (F.row_number().over(Window.partitionBy("_entity").orderBy("resume_token")) - 1)
             / F.lit(self.batch_changes)
@@ -125,11 +137,11 @@ class FeedBatchWriter:
             "-", F.lit("feed"), F.col("_entity"), F.lit(self.run_stamp),
             F.lit(str(micro_batch)), chunk.cast("string"),
         )
-        staged = fresh.withColumn("_batch_id", batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._land(staged)
-        finally:
-            staged.unpersist()
+        # Written once to the shared scratch folder: the batch then no longer depends
+        # on the logs it appends to, and a lost executor recomputes from these files.
+        scratch = session.fresh_dir(self.spark, f"feed-batch-{self.run_stamp}-{micro_batch}")
+        fresh.withColumn("_batch_id", batch_id).write.parquet(scratch)
+        self._land(self.spark.read.parquet(scratch))
 
     def _land(self, staged: DataFrame) -> None:
         loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
@@ -137,9 +149,7 @@ class FeedBatchWriter:
         ledger = []
         for name in sorted(entities):
             entity = specs.BY_NAME[name]
-            mine = staged.filter(F.col("_entity") == name).join(
-                self._already_landed(entity), "resume_token", "left_anti"
-            )
+            mine = staged.filter(F.col("_entity") == name)
             rows = feed.land_feed_rows(mine, entity, F.col("_batch_id"), loaded_at)
             path = table_path(self.log_dir, entity.table)
             before = _bytes_under(self.spark, path)
