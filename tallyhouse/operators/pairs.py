@@ -8,8 +8,10 @@ the pair's contribution is the product of multiplicities. A group's fan-out is s
 bounded by its number of distinct members, never by its number of rows, and
 repeated rows still count with their full multiplicity.
 
-Both sides of the self join come from the same pre-aggregated, group-partitioned
-data, so Spark shuffles it once and reuses the exchange for the second side.
+Rows are shuffled once, by group. The per-(group, member, label) count, and both
+sides of the self join, all read that one exchange: the hash partitioning by group
+satisfies the aggregate and (through the aliases) the join, so no side is
+recomputed or shuffled again.
 """
 
 from __future__ import annotations
@@ -36,7 +38,11 @@ def pair_counts(
     ``carry`` columns must be functions of the group (such as a decision's month);
     they are taken from the left side. NULL members never pair.
     """
-    counted = rows.groupBy(group, *carry, member, label).agg(F.count(F.lit(1)).alias("_n"))
+    counted = (
+        rows.repartition(group)
+        .groupBy(group, *carry, member, label)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     left = counted.select(
         F.col(group).alias("_g"),
         *[F.col(c) for c in carry],

@@ -9,6 +9,7 @@ exchanges.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -228,33 +229,45 @@ class Models:
 
 
 class Report:
-    """Report tables over a set of marts (built in memory or read back as tables)."""
+    """Report tables over a set of marts (built in memory or read back as tables).
+
+    Marts are fetched by name only when a report table needs them, so building one
+    report table never plans the marts it does not read.
+    """
 
     def __init__(
         self,
-        participation: DataFrame,
-        agreement: DataFrame,
-        outcomes_monthly: DataFrame,
-        outcomes_by_submitter: DataFrame,
+        marts: Callable[[str], DataFrame],
         min_shared: int = report.MIN_SHARED,
         symmetric: bool = True,
     ):
-        self.participation = participation
-        self.agreement = agreement
-        self.outcomes_monthly = outcomes_monthly
-        self.outcomes_by_submitter = outcomes_by_submitter
+        self._marts = marts
         self.min_shared = min_shared
         self.symmetric = symmetric
 
     @classmethod
     def of(cls, models: Models, **kwargs) -> "Report":
-        return cls(
-            models.mart_party_participation,
-            models.mart_party_agreement,
-            models.mart_outcomes_monthly,
-            models.mart_outcomes_by_submitter,
-            **kwargs,
-        )
+        return cls(models.model, **kwargs)
+
+    @classmethod
+    def over(cls, marts: dict[str, DataFrame], **kwargs) -> "Report":
+        return cls(marts.__getitem__, **kwargs)
+
+    @cached_property
+    def participation(self) -> DataFrame:
+        return self._marts("mart_party_participation")
+
+    @cached_property
+    def agreement(self) -> DataFrame:
+        return self._marts("mart_party_agreement")
+
+    @cached_property
+    def outcomes_monthly(self) -> DataFrame:
+        return self._marts("mart_outcomes_monthly")
+
+    @cached_property
+    def outcomes_by_submitter(self) -> DataFrame:
+        return self._marts("mart_outcomes_by_submitter")
 
     @cached_property
     def party_seat_order(self) -> DataFrame:
