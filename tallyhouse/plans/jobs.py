@@ -70,6 +70,16 @@ def stg_seat_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # core
+def dim_term(spark: SparkSession, folder: str) -> DataFrame:
+    """The parliamentary terms in office since the scope start."""
+    return _models(spark, folder).dim_term
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar from the scope start to a year after the run date, with ISO parts and term."""
+    return _models(spark, folder).dim_date
+
+
 def dim_party(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).dim_party
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import session, specs
 from tallyhouse.plans import build
 from tallyhouse.sources import snapshot, tables
-from tallyhouse.sources.logs import read_checkpoints, table_path
+from tallyhouse.sources.logs import append_change_log, path_exists, read_checkpoints, table_path
 from tallyhouse.streaming import ingest
 
 PAGES_PER_BATCH = 20
@@ -44,7 +44,7 @@ def bootstrap_snapshot(
     """
     log_checkpoints = table_path(log_dir, "checkpoints")
     existing = set()
-    if ingest._exists(spark, log_checkpoints):
+    if path_exists(spark, log_checkpoints):
         existing = {
             r["entity"] for r in read_checkpoints(spark, log_dir).select("entity").distinct().collect()
         }
@@ -62,10 +62,7 @@ def bootstrap_snapshot(
         rows = snapshot.land_snapshot_rows(
             entity_pages, entity, batch, F.lit(dt.datetime.now(dt.timezone.utc))
         )
-        path = table_path(log_dir, entity.table)
-        before = ingest._bytes_under(spark, path)
-        rows.write.mode("append").parquet(path)
-        written = ingest._bytes_under(spark, path) - before
+        written = append_change_log(rows, log_dir, entity)
         spark.createDataFrame(
             [(dt.datetime.now(dt.timezone.utc), "snapshot", entity.table, written)],
             specs.LEDGER_SCHEMA,

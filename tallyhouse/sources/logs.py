@@ -48,3 +48,44 @@ def empty_log(spark: SparkSession, table: str) -> DataFrame:
 def with_log_name(df: DataFrame, table: str) -> DataFrame:
     """Prefix a ``log`` column holding the table name."""
     return df.select(F.lit(table).alias("log"), *df.columns)
+
+
+def apply_allowlist(df: DataFrame, entity: specs.Entity) -> DataFrame:
+    """Exactly the log's declared columns, in order and typed; nothing else survives.
+
+    A declared column missing from ``df`` becomes a typed NULL; any column not
+    declared (a private field, an unknown property) is dropped.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in entity.schema.fields
+        ]
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when absent), from the file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def append_change_log(rows: DataFrame, folder: str, entity: specs.Entity) -> int:
+    """Append typed, allowlisted rows to the entity's log, creating it if missing.
+
+    The log is only ever appended to. Returns the bytes the append added.
+    """
+    spark = rows.sparkSession
+    path = table_path(folder, entity.table)
+    before = bytes_under(spark, path)
+    apply_allowlist(rows, entity).write.mode("append").parquet(path)
+    return bytes_under(spark, path) - before

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import session, specs
 from tallyhouse.sources import feed
-from tallyhouse.sources.logs import table_path
+from tallyhouse.sources.logs import append_change_log, path_exists, table_path
 
 BATCH_CHANGES = 5000
 PAGES_PER_TRIGGER = 20
@@ -44,19 +44,6 @@ class MissingLog(RuntimeError):
     """An entity has a checkpoint but its change log is gone."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _bytes_under(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
-
-
 def read_positions(spark: SparkSession, log_dir: str) -> dict[str, int]:
     """Each entity's checkpoint: its highest token over all checkpoint rows."""
     checkpoints = spark.read.schema(specs.CHECKPOINT_SCHEMA).parquet(
@@ -70,7 +57,7 @@ def preflight(spark: SparkSession, log_dir: str) -> dict[str, int]:
     """Checkpoints at run start; fails when a checkpointed entity's log is missing."""
     positions = read_positions(spark, log_dir)
     for entity in specs.ENTITIES:
-        if entity.name in positions and not _exists(spark, table_path(log_dir, entity.table)):
+        if entity.name in positions and not path_exists(spark, table_path(log_dir, entity.table)):
             raise MissingLog(f"{entity.table} is missing but {entity.name} has a checkpoint")
     return positions
 
@@ -101,6 +88,9 @@ class FeedBatchWriter:
         """(entity, token) of feed rows this run's earlier micro-batches appended.
 
         Only tokens above the run-start checkpoint are read (a pushed Parquet filter).
+        Rows an earlier, crashed run left above the checkpoint do not count: they are
+        landed again, so the checkpoint moves past them, and version resolution
+        removes the copies.
         """
         frames = []
         for entity in specs.ENTITIES:
@@ -109,7 +99,8 @@ class FeedBatchWriter:
             log = self.spark.read.schema(entity.schema).parquet(table_path(self.log_dir, entity.table))
             frames.append(
                 log.filter(
-                    (F.col("resume_token") > self.positions[entity.name]) & (F.col("origin") == "feed")
+                    (F.col("resume_token") > self.positions[entity.name])
+                    & F.col("batch_id").startswith(f"feed-{entity.name}-{self.run_stamp}-")
                 ).select(F.lit(entity.name).alias("_entity"), "resume_token")
             )
         out = frames[0]
@@ -151,11 +142,8 @@ class FeedBatchWriter:
             entity = specs.BY_NAME[name]
             mine = staged.filter(F.col("_entity") == name)
             rows = feed.land_feed_rows(mine, entity, F.col("_batch_id"), loaded_at)
-            path = table_path(self.log_dir, entity.table)
-            before = _bytes_under(self.spark, path)
-            rows.write.mode("append").parquet(path)
-            ledger.append((dt.datetime.now(dt.timezone.utc), "feed", entity.table,
-                           _bytes_under(self.spark, path) - before))
+            written = append_change_log(rows, self.log_dir, entity)
+            ledger.append((dt.datetime.now(dt.timezone.utc), "feed", entity.table, written))
             self.landed.add(name)
         if not entities:
             return
@@ -225,7 +213,7 @@ def landed_rows(spark: SparkSession, log_dir: str, stamp: str) -> DataFrame:
     frames = []
     for entity in specs.ENTITIES:
         path = table_path(log_dir, entity.table)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             continue
         log = spark.read.schema(entity.schema).parquet(path)
         frames.append(

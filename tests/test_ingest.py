@@ -106,3 +106,41 @@ def test_bootstrap_lands_snapshot_and_records_head(spark, scratch_dir):
         loading.bootstrap_snapshot(spark, {"Fractie": pages}, logs, head=600)
     loading.bootstrap_snapshot(spark, {"Fractie": pages}, logs, head=600, force=True)
     assert read_log(spark, logs, "fractie_changes").count() == 4
+
+
+def test_crash_between_rows_and_checkpoint_changes_no_current_state(spark, scratch_dir):
+    """A run that appended rows but died before its checkpoint, then a rerun, resolves
+    to the same current state as one clean run."""
+    from tallyhouse.operators.versions import latest_versions
+
+    clean, crashed = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "crashed")
+    pages = os.path.join(scratch_dir, "pages")
+    for folder in (clean, crashed):
+        seed(spark, folder)
+    body = page(entry(11, PERSON, id_="p1"), entry(12, "", id_="p0", deleted="true"), entry(13, PERSON, id_="p3"))
+    write_pages(spark, pages, [body])
+    ingest.ingest_feed_changes(spark, pages, clean)
+    # The crashed run's rows reached the log; its checkpoint and stream offsets did not.
+    read_log(spark, clean, "persoon_changes").filter("origin = 'feed'").write.mode("append").parquet(
+        table_path(crashed, "persoon_changes")
+    )
+    ingest.ingest_feed_changes(spark, pages, crashed)
+    state = [
+        latest_versions(read_log(spark, f, "persoon_changes")).drop("batch_id", "loaded_at").collect()
+        for f in (clean, crashed)
+    ]
+    assert sorted(state[0]) == sorted(state[1])
+    assert read_checkpoints(spark, crashed).agg(F.max("resume_token")).first()[0] == 13
+
+
+def test_allowlist_drops_undeclared_columns(spark):
+    from tallyhouse.sources.logs import apply_allowlist
+
+    person = specs.BY_NAME["Persoon"]
+    # Made up for the test: a private field next to declared ones.
+    df = spark.createDataFrame([("p1", "Jansen", "1970-01-01")], "id string, achternaam string, geboortedatum string")
+    out = apply_allowlist(df, person)
+    assert out.columns == person.column_names
+    assert out.first()["achternaam"] == "Jansen" and out.first()["deleted"] is None
+    for entity in specs.ENTITIES:
+        assert len(set(entity.column_names)) == len(entity.column_names)

@@ -17,7 +17,7 @@ from tallyhouse.plans.models import CORE, MARTS, REPORT, STAGING, model_referenc
 from tallyhouse.plans.quality import QUALITY_SQL
 from tests import oracle
 
-MODEL_QUERIES = [q for q in STAGING + CORE + MARTS + REPORT if q not in ("dim_term", "dim_date")]
+MODEL_QUERIES = list(STAGING + CORE + MARTS + REPORT)
 REFERENCE = {
     **{q: model_reference_sql(q) for q in MODEL_QUERIES},
     **QUALITY_SQL,
