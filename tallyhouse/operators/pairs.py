@@ -1,17 +1,17 @@
 """Pairwise co-occurrence counts within groups.
 
 For every group (a decision) and every two members (party keys) ``a < b`` present
-in it, count the pairs of rows and the pairs whose labels (votes) agree. Rows are
-first reduced to one row per (group, member, label) with a multiplicity; the self
-join on the group then emits one row per pair of distinct members per group, and
-the pair's contribution is the product of multiplicities. A group's fan-out is so
-bounded by its number of distinct members, never by its number of rows, and
-repeated rows still count with their full multiplicity.
+in it, count the pairs of rows and the pairs whose labels (votes) agree.
 
-Rows are shuffled once, by group. The per-(group, member, label) count, and both
-sides of the self join, all read that one exchange: the hash partitioning by group
-satisfies the aggregate and (through the aliases) the join, so no side is
-recomputed or shuffled again.
+Rows are first reduced to one row per (group, member, label) with a multiplicity,
+with map-side partial aggregation, so even a group holding a large share of all
+rows reaches the shuffle as at most one row per member and label per task. Each
+group's few (member, label, multiplicity) entries are then gathered into one
+array, and the pairs ``a < b`` are formed inside the task with higher-order
+functions (JVM-side, in generated code); a pair contributes the product of its
+multiplicities, so repeated rows still count in full. The work per group is
+bounded by its number of distinct members and labels, never by its rows, and the
+upstream plan is read once (no self join recomputes it).
 """
 
 from __future__ import annotations
@@ -35,35 +35,35 @@ def pair_counts(
 ) -> DataFrame:
     """Counts per (carry..., member_a, member_b) over all groups.
 
-    ``carry`` columns must be functions of the group (such as a decision's month);
-    they are taken from the left side. NULL members never pair.
+    ``carry`` columns must be functions of the group (such as a decision's month).
+    NULL members never pair.
     """
     counted = (
-        rows.repartition(group)
+        rows.filter(F.col(member).isNotNull())
         .groupBy(group, *carry, member, label)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    left = counted.select(
-        F.col(group).alias("_g"),
-        *[F.col(c) for c in carry],
-        F.col(member).alias(left_name),
-        F.col(label).alias("_la"),
-        F.col("_n").alias("_na"),
+    entries = counted.groupBy(group, *carry).agg(
+        F.collect_list(
+            F.struct(F.col(member).alias("m"), F.col(label).alias("l"), F.col("_n").alias("n"))
+        ).alias("_entries")
     )
-    right = counted.select(
-        F.col(group).alias("_g2"),
-        F.col(member).alias(right_name),
-        F.col(label).alias("_lb"),
-        F.col("_n").alias("_nb"),
-    )
-    joined = left.join(
-        right,
-        (F.col("_g") == F.col("_g2")) & (F.col(left_name) < F.col(right_name)),
-    )
-    weight = F.col("_na") * F.col("_nb")
-    return joined.groupBy(*carry, left_name, right_name).agg(
+
+    def pairs_with(a):
+        later = F.filter("_entries", lambda b: a["m"] < b["m"])
+        return F.transform(
+            later,
+            lambda b: F.struct(
+                a["m"].alias(left_name),
+                b["m"].alias(right_name),
+                (a["n"] * b["n"]).alias("_weight"),
+                a["l"].eqNullSafe(b["l"]).alias("_same"),
+            ),
+        )
+
+    pairs = entries.select(*carry, F.inline(F.flatten(F.transform("_entries", pairs_with))))
+    weight = F.col("_weight")
+    return pairs.groupBy(*carry, left_name, right_name).agg(
         F.sum(weight).cast("bigint").alias(pairs_name),
-        F.sum(F.when(F.col("_la").eqNullSafe(F.col("_lb")), weight).otherwise(F.lit(0)))
-        .cast("bigint")
-        .alias(same_name),
+        F.sum(F.when(F.col("_same"), weight).otherwise(F.lit(0))).cast("bigint").alias(same_name),
     )

@@ -67,7 +67,7 @@ def test_load_time_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(loaded_at), LessThanOrEqual(loaded_at" in scan_of(plan, "stemming_changes")
 
 
-def test_agreement_reads_one_shuffle_by_decision(spark, data_root):
+def test_agreement_reads_the_votes_once_without_a_self_join(spark, data_root):
     plan = physical(planned(spark, os.path.join(data_root, "sf0.001"), "mart_party_agreement"))
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
-    assert plan.count("hashpartitioning(decision_id") >= 1
+    assert plan.count("stemming_changes.parquet") == 1
+    assert "SortMergeJoin" not in plan and "Generate inline" in plan
