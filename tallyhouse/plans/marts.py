@@ -133,27 +133,29 @@ def mart_outcomes_by_submitter(
 def mart_overview(stg_votes: DataFrame, dim_decision_df: DataFrame) -> DataFrame:
     """One row of headline counts, from one pass over the current votes.
 
-    Party votes and roll-call votes are both current votes on in-scope decisions,
-    split by whether a member is named, so a single left join and one global
-    aggregate give every figure; no one-row results are cross-joined.
+    Votes are first counted per decision (party votes, roll-call votes, newest
+    change), with map-side partial aggregation; that one row per decision meets the
+    in-scope decisions in a left join, and a global sum gives every figure. Distinct
+    decision counts are counts of decisions with at least one vote, so no distinct
+    aggregation multiplies the rows, and no one-row results are cross-joined.
     """
-    decisions = dim_decision_df.select(
-        "decision_id", "decided_on", F.lit(True).alias("_in_scope")
-    )
-    votes = stg_votes.select("decision_id", "member_id", "source_updated").join(
-        decisions, "decision_id", "left"
+    per_decision = stg_votes.groupBy("decision_id").agg(
+        F.count_if(F.col("member_id").isNull()).alias("_party_votes"),
+        F.count_if(F.col("member_id").isNotNull()).alias("_member_votes"),
+        F.max("source_updated").alias("_newest"),
     )
+    decisions = dim_decision_df.select("decision_id", "decided_on", F.lit(True).alias("_in_scope"))
     scoped = F.coalesce(F.col("_in_scope"), F.lit(False))
-    party = scoped & F.col("member_id").isNull()
-    member = scoped & F.col("member_id").isNotNull()
-    return votes.agg(
-        F.count_distinct(F.when(party, F.col("decision_id"))).alias("decisions_voted"),
-        F.count_if(party).alias("party_votes"),
-        F.count_distinct(F.when(member, F.col("decision_id"))).alias("roll_call_decisions"),
-        F.count_if(member).alias("member_votes"),
+    party = scoped & (F.col("_party_votes") > 0)
+    member = scoped & (F.col("_member_votes") > 0)
+    return per_decision.join(decisions, "decision_id", "left").agg(
+        F.count_if(party).alias("decisions_voted"),
+        F.coalesce(F.sum(F.when(scoped, F.col("_party_votes"))), F.lit(0)).cast("bigint").alias("party_votes"),
+        F.count_if(member).alias("roll_call_decisions"),
+        F.coalesce(F.sum(F.when(scoped, F.col("_member_votes"))), F.lit(0)).cast("bigint").alias("member_votes"),
         F.min(F.when(party, F.col("decided_on"))).alias("first_vote_on"),
         F.max(F.when(party, F.col("decided_on"))).alias("last_vote_on"),
-        local_date(F.max("source_updated")).alias("latest_source_change_on"),
+        local_date(F.max("_newest")).alias("latest_source_change_on"),
     )
 
 
