@@ -9,9 +9,10 @@ micro-batch:
    fetched twice, or a page whose entries an earlier micro-batch of the same run
    already landed, adds nothing);
 2. appends the typed rows to each entity's log (rows first);
-3. appends one checkpoint row per chunk of at most ``batch_changes`` changes of an
-   entity, at the chunk's highest token (checkpoint second), and one ledger row per
-   log append with the bytes written.
+3. appends one checkpoint row per chunk (the entity's changes from at most
+   ``pages_per_batch`` fetched pages, so at most 5,000 changes), at the chunk's
+   highest token (checkpoint second), and one ledger row per log append with the
+   bytes written.
 
 A crash between 2 and 3 leaves rows without a checkpoint: the next run lands them
 again, and version resolution removes the copies. After the query ends, every
@@ -25,14 +26,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import session, specs
 from tallyhouse.sources import feed
 from tallyhouse.sources.logs import append_change_log, path_exists, table_path
 
-BATCH_CHANGES = 5000
+# Pages hold at most 250 changes, so a checkpoint follows at most 5,000 changes.
+PAGES_PER_BATCH = 20
 PAGES_PER_TRIGGER = 20
 
 
@@ -71,13 +73,13 @@ class FeedBatchWriter:
         log_dir: str,
         positions: dict[str, int],
         run_stamp: str,
-        batch_changes: int = BATCH_CHANGES,
+        pages_per_batch: int = PAGES_PER_BATCH,
     ):
         self.spark = spark
         self.log_dir = log_dir
         self.positions = positions
         self.run_stamp = run_stamp
-        self.batch_changes = batch_changes
+        self.pages_per_batch = pages_per_batch
         self.landed: set[str] = set()
 
     def _start_tokens(self) -> DataFrame:
@@ -120,10 +122,9 @@ class FeedBatchWriter:
             ).cast("boolean"),
         ).otherwise(F.col("resume_token") > F.col("_start"))
         fresh = known.filter(above).join(self._already_landed(), ["_entity", "resume_token"], "left_anti")
-        chunk = F.floor(
-            (F.row_number().over(Window.partitionBy("_entity").orderBy("resume_token")) - 1)
-            / F.lit(self.batch_changes)
-        )
+        # A chunk is a run of at most ``pages_per_batch`` fetched pages, so at most
+        # that many times 250 changes; numbering needs no window over the entity.
+        chunk = F.floor(F.col("fetch_id") / F.lit(self.pages_per_batch))
         batch_id = F.concat_ws(
             "-", F.lit("feed"), F.col("_entity"), F.lit(self.run_stamp),
             F.lit(str(micro_batch)), chunk.cast("string"),
@@ -171,7 +172,7 @@ def ingest_feed_changes(
     pages_dir: str,
     log_dir: str,
     pages_per_trigger: int = PAGES_PER_TRIGGER,
-    batch_changes: int = BATCH_CHANGES,
+    pages_per_batch: int = PAGES_PER_BATCH,
 ) -> str:
     """Land every pending page under ``pages_dir`` into the logs of ``log_dir``.
 
@@ -181,7 +182,7 @@ def ingest_feed_changes(
     """
     positions = preflight(spark, log_dir)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    writer = FeedBatchWriter(spark, log_dir, positions, stamp, batch_changes)
+    writer = FeedBatchWriter(spark, log_dir, positions, stamp, pages_per_batch)
     pages = (
         spark.readStream.schema(specs.FEED_PAGE_SCHEMA)
         .option("maxFilesPerTrigger", pages_per_trigger)

@@ -48,14 +48,14 @@ def test_lands_above_checkpoint_once_then_idles(spark, scratch_dir):
     write_pages(spark, pages, [body, body])
     write_pages(spark, pages, [page(entry(13, PERSON, id_="p3"), entry(11, PERSON, id_="p1"))], first_id=10)
 
-    stamp = ingest.ingest_feed_changes(spark, pages, logs, pages_per_trigger=1, batch_changes=1)
+    stamp = ingest.ingest_feed_changes(spark, pages, logs, pages_per_trigger=1, pages_per_batch=1)
     landed = ingest.landed_rows(spark, logs, stamp)
     assert sorted(r["resume_token"] for r in landed.collect()) == [11, 12, 13]
     log = read_log(spark, logs, "persoon_changes")
     assert log.count() == 4 and log.filter("resume_token = 11").first()["achternaam"] == "  Jansen & Zn "
     cps = read_checkpoints(spark, logs).filter(F.col("mode") == "feed")
     assert cps.agg(F.max("resume_token")).first()[0] == 13
-    assert cps.count() == 3  # one checkpoint per chunk of at most one change
+    assert cps.count() == 2  # one checkpoint per fetched page that landed changes
 
     again = ingest.ingest_feed_changes(spark, pages, logs)
     assert ingest.landed_rows(spark, logs, again).count() == 0
