@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import ZONE
 
@@ -26,6 +27,9 @@ def source_instant(text: Column | str, zone: str = ZONE) -> Column:
     raw = F.col(text) if isinstance(text, str) else text
     cut = F.regexp_replace(F.trim(raw), r"(\.[0-9]{6})[0-9]+", "$1")
     with_zone = F.when(cut.rlike(_OFFSET), cut).otherwise(F.concat(cut, F.lit(zone)))
-    return F.when(F.nullif(F.trim(raw), F.lit("")).isNull(), F.lit(None).cast("timestamp")).otherwise(
-        with_zone.cast("timestamp")
+    # An explicit type, not the name "timestamp": a session whose default timestamp
+    # type is zone-less must still get UTC instants here.
+    instant = T.TimestampType()
+    return F.when(F.nullif(F.trim(raw), F.lit("")).isNull(), F.lit(None).cast(instant)).otherwise(
+        with_zone.cast(instant)
     )

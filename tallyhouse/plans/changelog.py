@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse import specs
 from tallyhouse.functions.dates import local_date
@@ -119,7 +120,11 @@ def change_log_status(
     if present:
         out = out.join(F.broadcast(_union(present)), "log", "left")
     else:
-        out = out.select("*", F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("timestamp").alias("first_loaded"))
+        out = out.select(
+            "*",
+            F.lit(None).cast("bigint").alias("rows"),
+            F.lit(None).cast(T.TimestampType()).alias("first_loaded"),
+        )
     return (
         out.join(positions, "entity", "left")
         .select(
