@@ -15,7 +15,14 @@ from tallyhouse import session, specs
 from tallyhouse.plans import build, changelog, quality
 from tallyhouse.plans.models import Models, Report
 from tallyhouse.sources import feed, tables
-from tallyhouse.sources.logs import read_checkpoints, read_feed_pages, read_logs
+from tallyhouse.sources.logs import (
+    path_exists,
+    read_checkpoints,
+    read_feed_pages,
+    read_log,
+    read_logs,
+    table_path,
+)
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -190,10 +197,13 @@ def checkpoint_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_log_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One status line per entity; a log missing from ``folder`` shows NULL rows and age."""
     session.configure(spark)
-    return changelog.change_log_status(
-        spark, read_logs(spark, folder), read_checkpoints(spark, folder)
-    )
+    logs = {
+        table: read_log(spark, folder, table) if path_exists(spark, table_path(folder, table)) else None
+        for table in specs.LOG_TABLES
+    }
+    return changelog.change_log_status(spark, logs, read_checkpoints(spark, folder))
 
 
 def scope_snapshot(spark: SparkSession, folder: str) -> DataFrame:
