@@ -164,7 +164,8 @@ def _same(col: str) -> Column:
 def check_feed_snapshot_parity(logs: dict[str, DataFrame]) -> DataFrame:
     """Versions landed by both the snapshot and the feed whose contents disagree.
 
-    Snapshot and feed rows of one log meet in an equi-join on (id, source_updated);
+    Snapshot and feed rows of one log, each side reduced to its distinct contents,
+    meet in an equi-join on (id, source_updated);
     every payload column is compared NULL-safely (arrays element by element), and
     the names of differing columns are gathered per version.
     """
@@ -172,8 +173,17 @@ def check_feed_snapshot_parity(logs: dict[str, DataFrame]) -> DataFrame:
     for table, log in logs.items():
         entity = specs.BY_TABLE[table]
         compared = [c for c in entity.column_names if c not in PARITY_IGNORED + ("id", "source_updated")]
-        snap = log.filter((F.col("origin") == "snapshot") & F.col("source_updated").isNotNull())
-        feed = log.filter((F.col("origin") == "feed") & F.col("source_updated").isNotNull())
+        # Exact copies (crash replays, repeated loads) differ in nothing compared, so
+        # each side keeps one row per distinct content: a version copied many times
+        # cannot multiply the pairs.
+        def side(origin: str) -> DataFrame:
+            return (
+                log.filter((F.col("origin") == origin) & F.col("source_updated").isNotNull())
+                .select("id", "source_updated", *compared)
+                .distinct()
+            )
+
+        snap, feed = side("snapshot"), side("feed")
         pairs = snap.alias("s").join(
             feed.alias("f"),
             (F.col("s.id") == F.col("f.id"))
