@@ -17,14 +17,13 @@ def cut(df: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Each node of ``edges`` (a, b: numbers) with ``root``, its component's smallest node.
 
-    Alternates two contractions until nothing changes: every node hands its larger
+    Alternates two contractions until only stars are left: every node hands its larger
     neighbours to its smallest one, then its smaller ones. The number of edges never
     grows, and the rounds follow the logarithm of the graph's size, not its diameter.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = cut(links.filter("a <> b").distinct())
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -32,9 +31,14 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = cut(small.filter("a <> b").union(least).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either hangs on one other node or is a centre, not both."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not ends.filter("up + down > 1").head(1)

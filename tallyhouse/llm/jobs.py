@@ -2,16 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, similar, tokens
+from tallyhouse.llm import language_model, packing, quality, similar, tokens, toxicity
+
+
+TOXIC_FROM = 0.7  # documents of this toxicity or more count as toxic
+GOOD_FROM = 0.3  # documents of this quality or more count as good
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A document's fold, from the checksum of its id as text (a null id: 0)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
+def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a model of the others' six sevenths."""
+    docs = _table(spark, folder, "documents").withColumn("train", fold(7) != 2)
+    scored = language_model.score_documents(docs)
+    return scored.select(
+        "doc_id",
+        (~F.col("train")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a third of the documents' labels are held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    learnt = labels.filter(fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(docs, learnt).select(
+        "doc_id",
+        (fold(3) == 1).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; a fifth of the documents' labels are held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    learnt = labels.filter(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(docs, learnt).select(
+        "doc_id",
+        (fold(5) == 0).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens at every encoded length, with totals for each context limit."""
     return tokens.token_length_histogram(_table(spark, folder, "documents"), tokens.default_tokenizer())
