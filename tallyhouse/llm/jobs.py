@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language_model, packing, quality, similar, tokens, toxicity
+from tallyhouse.llm import (
+    decontamination,
+    extraction,
+    language_model,
+    neighbours,
+    packing,
+    quality,
+    similar,
+    tokens,
+    toxicity,
+)
 
 
 TOXIC_FROM = 0.7  # documents of this toxicity or more count as toxic
@@ -83,3 +93,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return similar.similar_documents(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents repeat, with how much of each: one row per pair."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_items(docs, _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

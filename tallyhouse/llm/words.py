@@ -41,6 +41,11 @@ def _is_space() -> np.ndarray:
     return (byte == 32) | ((byte >= 9) & (byte <= 13))
 
 
+def _is_mark() -> np.ndarray:
+    letter_or_digit = np.char.isalnum(np.array([chr(b) for b in range(128)]))
+    return np.concatenate([~letter_or_digit, np.zeros(128, bool)])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets of each text (null counts as empty)."""
     if isinstance(texts, pa.ChunkedArray):
@@ -56,9 +61,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a batch: hashes, byte spans, and the words of text i at rows[i]:rows[i+1]."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, split_marks: bool = False):
+        """``split_marks``: words also end at ASCII punctuation, which then counts as space."""
         self.data, offsets = text_bytes(texts)
-        space, codes = _is_space(), _byte_codes()
+        space, codes = _is_space() | (split_marks & _is_mark()), _byte_codes()
         hashes, starts, ends = [], [], []
         size = len(self.data)
         powers, inverse = _powers(_BASE, 0), _powers(_INVERSE, 0)
