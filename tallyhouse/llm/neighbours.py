@@ -104,7 +104,7 @@ def _search(k: int, factor: float):
         vectors, asked = matrix(points), matrix(queries)
         sizes, lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(asked, axis=1)
         unit = vectors / sizes[:, None]
-        ids, own = points.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
+        ids, own = points.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
         search = Search(unit, ids, asked / lengths[:, None], own, k, factor)
         search.walk(build(unit, np.arange(len(ids))), np.arange(len(own)))
         query, rank = np.nonzero(np.isfinite(search.score))
@@ -135,10 +135,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, factor: float = 1.
         F.size("embedding").alias("length"),
     )
     asking = rows.filter(is_query).groupBy("vec_id").agg(F.min_by(F.struct("vector", "length"), "vector").alias("q"))
-    asking = asking.select("vec_id", "q.vector", "q.length")
+    asking = asking.select(F.col("vec_id").alias("query_id"), "q.vector", "q.length")
     sizes = rows.agg(F.count("*").alias("rows"), F.count_if(is_query).alias("queries")).first()
     shards, blocks = sizes["rows"] // SHARD + 1, sizes["queries"] // QUERIES + 1
-    shard, block = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    shard, block = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("query_id"), F.lit(blocks))
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
