@@ -24,12 +24,12 @@ from tallyhouse.plans.core import SCOPE_START
 STATUS_AS_OF = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
 BELIEF_AS_OF = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 HISTORY_LENGTH = 20
-# Default day of the sample slice.
-SAMPLE_DAY = dt.date(2026, 6, 2)
 # Seat assignments reaching this instant or later belong to every sample.
 SAMPLE_ASSIGNMENTS_FROM = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
 # JSON-lines text of timestamps keeps every microsecond and the UTC offset.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
+# Every line has every column, also those that are NULL.
+JSON_WRITE_OPTIONS = {**JSON_OPTIONS, "ignoreNullFields": "false"}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -245,19 +245,30 @@ def day_slice_rows(logs: dict[str, DataFrame], day: dt.date) -> dict[str, DataFr
     return {t: logs[t].join(ids[t], "id", "left_semi") for t in specs.LOG_TABLES}
 
 
-def extract_day_slice(
-    logs: dict[str, DataFrame], day: dt.date, out_dir: str
-) -> DataFrame:
+def latest_voting_day(logs: dict[str, DataFrame]) -> dt.date | None:
+    """The latest day with a sitting on which something was voted on."""
+    voted = latest_versions(logs["stemming_changes"]).select(F.col("besluit_id").alias("id")).distinct()
+    items = latest_versions(logs["besluit_changes"]).join(voted, "id", "left_semi")
+    items = items.select(F.col("agendapunt_id").alias("id")).distinct()
+    sittings = latest_versions(logs["agendapunt_changes"]).join(items, "id", "left_semi")
+    sittings = sittings.select(F.col("activiteit_id").alias("id")).distinct()
+    days = latest_versions(logs["activiteit_changes"]).join(sittings, "id", "left_semi")
+    return days.agg(F.max(local_date("datum"))).first()[0]
+
+
+def extract_day_slice(logs: dict[str, DataFrame], day: dt.date | None, out_dir: str) -> DataFrame:
     """Write one JSON-lines folder per log (rows ordered by id, then source time).
 
+    Without a ``day`` the sample is of the latest one with votes.
+
     Returns the selected rows' identity columns, read back from what was written.
     """
-    rows = day_slice_rows(logs, day)
+    rows = day_slice_rows(logs, day or latest_voting_day(logs) or SCOPE_START)
     for table, df in rows.items():
         (
             df.orderBy("id", "source_updated")
             .write.mode("errorifexists")
-            .options(**JSON_OPTIONS)
+            .options(**JSON_WRITE_OPTIONS)
             .json(os.path.join(out_dir, table))
         )
     spark = next(iter(logs.values())).sparkSession
@@ -297,88 +308,3 @@ def load_sample_logs(spark: SparkSession, sample_dir: str, log_dir: str) -> Data
         rows.write.mode("append").parquet(os.path.join(log_dir, f"{table}.parquet"))
         counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("log"), "rows"))
     return _union(counts)
-
-
-# Reference SQL (DuckDB) over the raw tables, registered under their names.
-def _resolved_sql(table: str, cols: str, where: str = "") -> str:
-    return (
-        f"SELECT '{table}' AS log, {cols} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER "
-        "BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC NULLS "
-        f"LAST) AS rn FROM {table} {where}) WHERE rn = 1 AND NOT deleted"
-    )
-
-
-def _ts(value: dt.datetime) -> str:
-    return f"TIMESTAMPTZ '{value.isoformat()}'"
-
-
-def _local(expr: str) -> str:
-    return f"CAST(timezone('Europe/Amsterdam', {expr}) AS DATE)"
-
-
-def _current(table: str) -> str:
-    return _resolved_sql(table, "*").replace(f"SELECT '{table}' AS log, *", "SELECT *")
-
-
-def _scope_sql(start: dt.date = SCOPE_START) -> str:
-    ctes = {t: _current(t) for t in specs.LOG_TABLES}
-    kept = {
-        "activiteit_changes": f"SELECT id FROM cur_activiteit_changes WHERE {_local('datum')} >= DATE '{start}'",
-        "agendapunt_changes": "SELECT id FROM cur_agendapunt_changes WHERE activiteit_id IN (SELECT id FROM k_activiteit_changes)",
-        "besluit_changes": "SELECT id FROM cur_besluit_changes WHERE agendapunt_id IN (SELECT id FROM k_agendapunt_changes)",
-        "stemming_changes": "SELECT id FROM cur_stemming_changes WHERE besluit_id IN (SELECT id FROM k_besluit_changes)",
-        "zaak_changes": (
-            f"SELECT id FROM cur_zaak_changes WHERE {_local('gestart_op')} >= DATE '{start}' OR id IN "
-            "(SELECT unnest(zaak_ids) FROM cur_besluit_changes WHERE id IN (SELECT id FROM k_besluit_changes))"
-        ),
-        "zaak_actor_changes": "SELECT id FROM cur_zaak_actor_changes WHERE zaak_id IN (SELECT id FROM k_zaak_changes)",
-    }
-    defs = [f"cur_{t} AS ({sql})" for t, sql in ctes.items()]
-    defs += [f"k_{t} AS ({sql})" for t, sql in kept.items()]
-    finals = [
-        f"SELECT '{t}' AS log, id FROM {'k_' + t if t in kept else 'cur_' + t}" for t in specs.LOG_TABLES
-    ]
-    return f"WITH {', '.join(defs)} {' UNION ALL '.join(finals)}"
-
-
-def _status_sql(as_of: dt.datetime = STATUS_AS_OF) -> str:
-    values = ", ".join(f"({i}, '{e.name}', '{e.table}')" for i, e in enumerate(specs.ENTITIES))
-    stats = " UNION ALL ".join(
-        f"SELECT '{t}' AS log, count(*) AS n, min(loaded_at) AS first_loaded FROM {t}"
-        for t in specs.LOG_TABLES
-    )
-    return (
-        f"SELECT e.entity, CAST(s.n AS BIGINT) AS \"rows\", c.checkpoint, CAST(floor((epoch_us("
-        f"{_ts(as_of)}) - epoch_us(s.first_loaded)) / 86400000000) AS BIGINT) AS age_days FROM "
-        f"(VALUES {values}) e(position, entity, log) LEFT JOIN ({stats}) s ON s.log = e.log LEFT "
-        "JOIN (SELECT entity, max(resume_token) AS checkpoint FROM checkpoints GROUP BY entity) c "
-        "ON c.entity = e.entity"
-    )
-
-
-CHANGELOG_SQL: dict[str, str] = {
-    "latest_versions": " UNION ALL ".join(
-        _resolved_sql(t, "id, source_updated, resume_token, loaded_at, origin, batch_id")
-        for t in specs.LOG_TABLES
-    ),
-    "latest_versions_as_of": " UNION ALL ".join(
-        _resolved_sql(
-            t,
-            "id, source_updated, resume_token, loaded_at, deleted",
-            f"WHERE loaded_at <= {_ts(BELIEF_AS_OF)}",
-        )
-        for t in specs.LOG_TABLES
-    ),
-    "checkpoint_positions": (
-        "SELECT entity, max(resume_token) AS resume_token, CAST(count(*) AS BIGINT) AS \"rows\", "
-        "max(recorded_at) AS last_recorded_at FROM checkpoints GROUP BY entity"
-    ),
-    "checkpoint_history": (
-        "SELECT CAST(row_number() OVER (ORDER BY recorded_at DESC, resume_token DESC, batch_id) AS "
-        "INTEGER) AS rank, entity, resume_token, mode, batch_id, recorded_at FROM checkpoints "
-        "WHERE entity = 'Stemming' ORDER BY recorded_at DESC, resume_token DESC, batch_id "
-        f"LIMIT {HISTORY_LENGTH}"
-    ),
-    "change_log_status": _status_sql(),
-    "scope_snapshot": _scope_sql(),
-}

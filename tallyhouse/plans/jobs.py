@@ -211,7 +211,7 @@ def scope_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.scope_snapshot(read_logs(spark, folder))
 
 
-def extract_day_slice(spark: SparkSession, folder: str, day=changelog.SAMPLE_DAY) -> DataFrame:
+def extract_day_slice(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Export the sample around ``day`` to a fresh folder; returns the rows written."""
     session.configure(spark)
     out = session.fresh_dir(spark, "day-slice")

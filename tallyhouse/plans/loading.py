@@ -121,13 +121,12 @@ def daily_refresh(
     """
     session.configure(spark)
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    build_id = tables.new_build_id()
     steps = []
     stamp = ingest.ingest_feed_changes(spark, pages_dir, log_dir)
     landed = ingest.landed_rows(spark, log_dir, stamp).count()
     steps.append(("ingest_feed_changes", "ok", f"{landed} changes landed"))
     models = build.materialized_models(spark, log_dir, as_of=as_of.date())
-    marts = build.publish_marts(spark, models, build_id)
+    marts = build.publish_marts(spark, models)
     steps.append(("build_warehouse", "ok", f"{len(marts)} marts published"))
     failure = None
     try:
@@ -137,7 +136,7 @@ def daily_refresh(
         failure = failed
         steps.append(("run_data_tests", "failed", ", ".join(failed.failed)))
     if failure is None:
-        report = build.report_tables(spark, marts, build_id)
+        report = build.report_tables(spark, marts)
         steps.append(("build_report", "ok", f"{report.count()} tables written"))
     else:
         steps.append(("build_report", "skipped", "data tests failed"))
@@ -146,7 +145,6 @@ def daily_refresh(
         spark.createDataFrame(steps, "step string, status string, detail string"),
         "runs",
         "daily_refresh",
-        build_id,
     )
     if failure is not None:
         raise failure

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_date, month_start
 from tallyhouse.operators.pairs import pair_counts
-from tallyhouse.plans.core import DEFAULT_AS_OF, SCOPE_START, TERMS, Term, in_calendar, term_of
+from tallyhouse.plans.core import SCOPE_START, TERMS, Term, in_calendar, term_of
 
 CAST_VOTES = ("for", "against")
 NO_PARTY_LABEL = "no party recorded"
@@ -67,7 +67,7 @@ def _decided_links(
     decision_cases: DataFrame,
     dim_case_df: DataFrame,
     scope_start: dt.date,
-    as_of: dt.date,
+    as_of: dt.date | None,
     terms: tuple[Term, ...],
 ) -> DataFrame:
     """Decision-case links of decisions with an outcome, typed and dated."""
@@ -94,7 +94,7 @@ def mart_outcomes_monthly(
     decision_cases: DataFrame,
     dim_case_df: DataFrame,
     scope_start: dt.date = SCOPE_START,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     terms: tuple[Term, ...] = TERMS,
 ) -> DataFrame:
     links = _decided_links(dim_decision_df, decision_cases, dim_case_df, scope_start, as_of, terms)
@@ -119,7 +119,7 @@ def mart_outcomes_by_submitter(
     dim_case_df: DataFrame,
     case_submitters: DataFrame,
     scope_start: dt.date = SCOPE_START,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     terms: tuple[Term, ...] = TERMS,
 ) -> DataFrame:
     links = _decided_links(dim_decision_df, decision_cases, dim_case_df, scope_start, as_of, terms)
@@ -157,54 +157,3 @@ def mart_overview(stg_votes: DataFrame, dim_decision_df: DataFrame) -> DataFrame
         F.max(F.when(party, F.col("decided_on"))).alias("last_vote_on"),
         local_date(F.max("_newest")).alias("latest_source_change_on"),
     )
-
-
-# Reference SQL (DuckDB) for each mart, as CTE bodies over the core models.
-MARTS_SQL: dict[str, str] = {
-    "mart_party_agreement": (
-        "SELECT a.term_id, a.month_start, a.party AS party_a, b.party AS party_b, "
-        "CAST(count(*) AS BIGINT) AS decisions_both_voted, "
-        "CAST(count(*) FILTER (WHERE a.vote = b.vote) AS BIGINT) AS decisions_same_vote "
-        "FROM party_votes_keyed a JOIN party_votes_keyed b ON a.decision_id = b.decision_id "
-        "AND a.party COLLATE \"binary\" < b.party COLLATE \"binary\" "
-        "WHERE a.vote IN ('for', 'against') AND b.vote IN ('for', 'against') "
-        "GROUP BY a.term_id, a.month_start, a.party, b.party"
-    ),
-    "mart_party_participation": (
-        "SELECT term_id, month_start, party, CAST(count(*) AS BIGINT) AS decisions, "
-        "CAST(count(*) FILTER (WHERE vote IN ('for', 'against')) AS BIGINT) AS took_part, "
-        "CAST(count(*) FILTER (WHERE vote = 'not_voted') AS BIGINT) AS not_voted, "
-        "CAST(count(*) FILTER (WHERE is_mistake) AS BIGINT) AS declared_mistakes, "
-        "max(party_size) AS seats FROM party_votes_keyed GROUP BY term_id, month_start, party"
-    ),
-    "mart_outcomes_monthly": (
-        "SELECT dd.term_id, CAST(date_trunc('month', d.decided_on) AS DATE) AS month_start, "
-        "c.case_type, CAST(count(*) FILTER (WHERE d.outcome = 'accepted') AS BIGINT) AS "
-        "accepted, CAST(count(*) FILTER (WHERE d.outcome = 'rejected') AS BIGINT) AS rejected "
-        "FROM dim_decision d JOIN bridge_decision_case b ON b.decision_id = d.decision_id "
-        "JOIN dim_case c ON c.case_id = b.case_id JOIN dim_date dd ON dd.date_day = "
-        "d.decided_on WHERE d.outcome IS NOT NULL GROUP BY 1, 2, 3"
-    ),
-    "mart_outcomes_by_submitter": (
-        "SELECT dd.term_id, s.submitter_party, c.case_type, CAST(count(*) FILTER (WHERE "
-        "d.outcome = 'accepted') AS BIGINT) AS accepted, CAST(count(*) FILTER (WHERE "
-        "d.outcome = 'rejected') AS BIGINT) AS rejected FROM dim_decision d "
-        "JOIN bridge_decision_case b ON b.decision_id = d.decision_id "
-        "JOIN dim_case c ON c.case_id = b.case_id "
-        "JOIN (SELECT DISTINCT case_id, coalesce(actor_party, 'no party recorded') AS "
-        "submitter_party FROM bridge_case_submitter WHERE relation = 'submitter') s "
-        "ON s.case_id = b.case_id JOIN dim_date dd ON dd.date_day = d.decided_on "
-        "WHERE d.outcome IS NOT NULL GROUP BY 1, 2, 3"
-    ),
-    "mart_overview": (
-        "SELECT p.decisions_voted, p.party_votes, r.roll_call_decisions, r.member_votes, "
-        "p.first_vote_on, p.last_vote_on, l.latest_source_change_on FROM "
-        "(SELECT CAST(count(DISTINCT decision_id) AS BIGINT) AS decisions_voted, "
-        "CAST(count(*) AS BIGINT) AS party_votes, min(decided_on) AS first_vote_on, "
-        "max(decided_on) AS last_vote_on FROM fct_party_vote) p, "
-        "(SELECT CAST(count(DISTINCT decision_id) AS BIGINT) AS roll_call_decisions, "
-        "CAST(count(*) AS BIGINT) AS member_votes FROM fct_member_vote) r, "
-        "(SELECT CAST(timezone('Europe/Amsterdam', max(source_updated)) AS DATE) AS "
-        "latest_source_change_on FROM stg_votes) l"
-    ),
-}

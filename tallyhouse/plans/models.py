@@ -54,7 +54,7 @@ class Models:
         spark: SparkSession,
         logs: dict[str, DataFrame],
         scope_start: dt.date = core.SCOPE_START,
-        as_of: dt.date = core.DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         terms: tuple[core.Term, ...] = core.TERMS,
         preset: dict[str, DataFrame] | None = None,
     ):
@@ -275,7 +275,7 @@ class Report:
 
     @cached_property
     def participation_by_term(self) -> DataFrame:
-        return report.participation_by_term(self.participation, self.party_seat_order)
+        return report.participation_by_term(self.participation)
 
     @cached_property
     def agreement_matrix(self) -> DataFrame:
@@ -288,29 +288,3 @@ class Report:
     @cached_property
     def motions_by_party(self) -> DataFrame:
         return report.motions_by_party(self.outcomes_by_submitter, self.party_seat_order)
-
-
-def _model_sql() -> dict[str, str]:
-    from tallyhouse.plans.core import CORE_SQL
-    from tallyhouse.plans.marts import MARTS_SQL
-    from tallyhouse.plans.report import REPORT_SQL
-    from tallyhouse.plans.staging import STAGING_SQL
-
-    order = STAGING + CORE + MARTS + REPORT
-    merged = {**STAGING_SQL, **CORE_SQL, **MARTS_SQL, **REPORT_SQL}
-    return {name: merged[name] for name in order}
-
-
-def reference_sql(final: str) -> str:
-    """DuckDB text that defines every model as a CTE over the raw logs, then ``final``.
-
-    Used as an independent statement of what each model returns: tests run it
-    over the same Parquet tables (registered as views under their table names)
-    and compare with the Spark result.
-    """
-    ctes = ",\n".join(f"{name} AS ({body})" for name, body in _model_sql().items())
-    return f"WITH {ctes}\n{final}"
-
-
-def model_reference_sql(name: str) -> str:
-    return reference_sql(f"SELECT * FROM {name}")

@@ -231,134 +231,3 @@ DATA_TESTS: dict[str, Callable[[Models, DataFrame, dt.datetime], DataFrame]] = {
     "check_actor_has_case": lambda m, cp, t: check_actor_has_case(m),
     "check_feed_snapshot_parity": lambda m, cp, t: check_feed_snapshot_parity(m.logs),
 }
-
-
-# Reference SQL (DuckDB) of each data test: a final SELECT over the model CTEs of
-# ``reference_sql``, or over the raw tables for the checks that read them.
-def _unique_sql() -> str:
-    parts = []
-    for name in UNIQUE_KEYS:
-        key = _first_column(name)
-        parts.append(
-            f"SELECT '{name}' AS model, '{key}' AS \"column\", CAST({key} AS VARCHAR) AS value, "
-            f"CAST(count(*) AS BIGINT) AS occurrences FROM {name} WHERE {key} IS NOT NULL "
-            f"GROUP BY {key} HAVING count(*) > 1"
-        )
-    return " UNION ALL ".join(parts)
-
-
-def _first_column(name: str) -> str:
-    if name in CONTRACTS:
-        return CONTRACTS[name][0][0]
-    from tallyhouse.plans.staging import STAGING_MODELS
-
-    return STAGING_MODELS[name][1][0][0]
-
-
-def _not_null_sql() -> str:
-    parts = [
-        f"SELECT '{name}' AS model, '{col}' AS \"column\", CAST(count(*) FILTER (WHERE {col} IS NULL) "
-        f"AS BIGINT) AS nulls FROM {name}"
-        for name, cols in REQUIRED.items()
-        for col in cols
-    ]
-    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE nulls > 0"
-
-
-def _relationships_sql() -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{name}' AS model, '{col}' AS \"column\", CAST({col} AS VARCHAR) AS value, "
-        f"CAST(count(*) AS BIGINT) AS \"rows\" FROM {name} WHERE {col} IS NOT NULL AND {col} NOT IN "
-        f"(SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) GROUP BY {col}"
-        for name, col, parent, key in RELATIONSHIPS
-    )
-
-
-def _accepted_values_sql() -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{name}' AS model, '{col}' AS \"column\", CAST({col} AS VARCHAR) AS value, "
-        f"CAST(count(*) AS BIGINT) AS \"rows\" FROM {name} WHERE {col} IS NOT NULL AND {col} NOT IN "
-        f"({', '.join(repr(v) for v in values)}) GROUP BY {col}"
-        for name, col, values in ACCEPTED_VALUES
-    )
-
-
-def _parity_sql() -> str:
-    parts = []
-    for entity in specs.ENTITIES:
-        compared = [
-            c for c in entity.column_names if c not in PARITY_IGNORED + ("id", "source_updated")
-        ]
-        flags = ", ".join(
-            f"CASE WHEN s.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in compared
-        )
-        parts.append(
-            f"SELECT '{entity.table}' AS log, s.id, s.source_updated, list_sort(list_distinct("
-            f"flatten(list(list_filter([{flags}], lambda x: x IS NOT NULL))))) AS columns "
-            f"FROM {entity.table} s JOIN {entity.table} f ON s.id = f.id AND s.source_updated = "
-            "f.source_updated WHERE s.origin = 'snapshot' AND f.origin = 'feed' "
-            "GROUP BY s.id, s.source_updated"
-        )
-    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE len(columns) > 0"
-
-
-def _model_check_sql() -> dict[str, str]:
-    from tallyhouse.plans.models import reference_sql
-
-    finals = {
-        "check_unique": _unique_sql(),
-        "check_not_null": _not_null_sql(),
-        "check_relationships": _relationships_sql(),
-        "check_accepted_values": _accepted_values_sql(),
-        "check_single_row": (
-            "SELECT CAST(count(*) AS BIGINT) AS row_count FROM mart_overview HAVING count(*) <> 1"
-        ),
-        "check_one_party_vote": (
-            "SELECT decision_id, party_id, CAST(count(*) AS BIGINT) AS votes FROM fct_party_vote "
-            "GROUP BY decision_id, party_id HAVING count(*) > 1"
-        ),
-        "check_one_vote_per_party_key": (
-            "SELECT decision_id, party, CAST(count(*) AS BIGINT) AS votes FROM party_votes_keyed "
-            "GROUP BY decision_id, party HAVING count(*) > 1"
-        ),
-        "check_party_seats_fit": (
-            "SELECT decision_id, CAST(sum(party_size) AS BIGINT) AS seats FROM fct_party_vote "
-            f"GROUP BY decision_id HAVING sum(party_size) > {HOUSE_SEATS}"
-        ),
-        "check_roll_call_fits": (
-            "SELECT decision_id, CAST(count(*) AS BIGINT) AS votes, CAST(count(DISTINCT member_id) "
-            "AS BIGINT) AS members FROM fct_member_vote GROUP BY decision_id "
-            f"HAVING count(*) > {HOUSE_SEATS} OR count(*) <> count(DISTINCT member_id)"
-        ),
-        "check_agreement_counts": (
-            "SELECT * FROM mart_party_agreement WHERE decisions_same_vote > decisions_both_voted"
-        ),
-        "check_active_party": (
-            "SELECT f.vote_id, p.abbreviation, p.active_until, f.decided_on FROM fct_party_vote f "
-            "JOIN dim_party p ON p.party_id = f.party_id WHERE f.decided_on > p.active_until"
-        ),
-        "check_member_has_seat": (
-            "SELECT vote_id, member_id, decided_on FROM fct_member_vote WHERE seat_party_id IS NULL"
-        ),
-        "check_actor_has_case": (
-            "SELECT case_actor_id, case_id, relation_nl, source_updated FROM stg_case_actors "
-            "WHERE relation_nl IN ('Indiener', 'Medeindiener') AND case_id NOT IN "
-            "(SELECT case_id FROM dim_case)"
-        ),
-    }
-    return {name: reference_sql(sql) for name, sql in finals.items()}
-
-
-QUALITY_SQL: dict[str, str] = {
-    **_model_check_sql(),
-    "check_freshness": (
-        "SELECT max(recorded_at) AS newest_recorded_at, CAST((epoch_us(TIMESTAMPTZ "
-        f"'{FRESHNESS_AS_OF.isoformat()}') - epoch_us(max(recorded_at))) / 3600000000.0 AS DOUBLE) "
-        "AS age_hours, CASE WHEN max(recorded_at) IS NULL THEN 'fail' WHEN (epoch_us(TIMESTAMPTZ "
-        f"'{FRESHNESS_AS_OF.isoformat()}') - epoch_us(max(recorded_at))) / 3600000000.0 > "
-        f"{FAIL_AFTER_HOURS} THEN 'fail' WHEN (epoch_us(TIMESTAMPTZ '{FRESHNESS_AS_OF.isoformat()}') "
-        f"- epoch_us(max(recorded_at))) / 3600000000.0 > {WARN_AFTER_HOURS} THEN 'warn' ELSE 'pass' "
-        "END AS status FROM checkpoints"
-    ),
-    "check_feed_snapshot_parity": _parity_sql(),
-}

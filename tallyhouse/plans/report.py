@@ -26,11 +26,13 @@ def party_seat_order(participation: DataFrame) -> DataFrame:
     return per_party.withColumn("seat_rank", F.row_number().over(order).cast("int"))
 
 
-def participation_by_term(participation: DataFrame, seat_order: DataFrame) -> DataFrame:
+def participation_by_term(participation: DataFrame) -> DataFrame:
+    """Votes and seats of each party (one may be NULL) over a whole term."""
     sums = (
         participation.filter(F.col("term_id").isNotNull())
         .groupBy("term_id", "party")
         .agg(
+            F.coalesce(F.max_by("seats", "month_start"), F.lit(0)).cast("bigint").alias("seats"),
             F.sum("decisions").cast("bigint").alias("decisions"),
             F.sum("took_part").cast("bigint").alias("took_part"),
             F.sum("not_voted").cast("bigint").alias("not_voted"),
@@ -38,11 +40,12 @@ def participation_by_term(participation: DataFrame, seat_order: DataFrame) -> Da
             F.max("month_start").alias("last_month"),
         )
     )
-    return sums.join(seat_order, ["term_id", "party"]).select(
+    order = Window.partitionBy("term_id").orderBy(F.col("seats").desc(), F.col("party").asc())
+    return sums.select(
         "term_id",
         "party",
         "seats",
-        "seat_rank",
+        F.row_number().over(order).cast("int").alias("seat_rank"),
         "decisions",
         "took_part",
         "not_voted",
@@ -130,59 +133,3 @@ def motions_by_party(outcomes_by_submitter: DataFrame, seat_order: DataFrame) ->
         "rejected",
         (F.col("accepted") / (F.col("accepted") + F.col("rejected"))).cast("double").alias("share"),
     )
-
-
-def round4_exact_sql(expr: str) -> str:
-    """DuckDB text of the same exact-binary, ties-to-even 4-decimal rounding."""
-    r = f"CAST({expr} AS DOUBLE)"
-    s = f"CAST(54 - floor(log2({r})) AS INTEGER)"
-    n = f"CAST({r} * pow(2.0, {s}) AS HUGEINT)"
-    p = f"(CAST(1 AS HUGEINT) << {s})"
-    q = f"(({n} * 10000) // {p})"
-    rem = f"(({n} * 10000) - {q} * {p})"
-    up = f"CASE WHEN 2 * {rem} > {p} OR (2 * {rem} = {p} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
-    return f"CASE WHEN {r} = 0 THEN 0.0 ELSE CAST({q} + {up} AS DOUBLE) / 10000.0 END"
-
-
-# Reference SQL (DuckDB) for each report table, as CTE bodies over the marts.
-REPORT_SQL: dict[str, str] = {
-    "party_seat_order": (
-        "SELECT term_id, party, seats, CAST(row_number() OVER (PARTITION BY term_id ORDER BY "
-        "seats DESC, party COLLATE \"binary\" ASC) AS INTEGER) AS seat_rank FROM (SELECT "
-        "p.term_id, p.party, CAST(coalesce(p.seats, 0) AS BIGINT) AS seats FROM "
-        "mart_party_participation p WHERE p.term_id IS NOT NULL AND p.month_start = (SELECT "
-        "max(q.month_start) FROM mart_party_participation q WHERE q.term_id = p.term_id AND "
-        "q.party IS NOT DISTINCT FROM p.party))"
-    ),
-    "participation_by_term": (
-        "SELECT s.term_id, s.party, o.seats, o.seat_rank, s.decisions, s.took_part, "
-        "s.not_voted, s.declared_mistakes, s.last_month, CASE WHEN s.decisions = 0 THEN NULL "
-        f"ELSE {round4_exact_sql('s.took_part / s.decisions')} END AS share FROM (SELECT "
-        "term_id, party, CAST(sum(decisions) AS BIGINT) AS decisions, CAST(sum(took_part) AS "
-        "BIGINT) AS took_part, CAST(sum(not_voted) AS BIGINT) AS not_voted, "
-        "CAST(sum(declared_mistakes) AS BIGINT) AS declared_mistakes, max(month_start) AS "
-        "last_month FROM mart_party_participation WHERE term_id IS NOT NULL GROUP BY term_id, "
-        "party) s JOIN party_seat_order o ON o.term_id = s.term_id AND o.party = s.party"
-    ),
-    "agreement_matrix": (
-        "WITH t AS (SELECT term_id, party_a, party_b, CAST(sum(decisions_both_voted) AS BIGINT) "
-        "AS both_voted, CAST(sum(decisions_same_vote) AS BIGINT) AS same_vote FROM "
-        "mart_party_agreement WHERE term_id IS NOT NULL GROUP BY 1, 2, 3), s AS (SELECT *, CASE "
-        f"WHEN both_voted >= {MIN_SHARED} THEN {round4_exact_sql('same_vote / both_voted')} END "
-        "AS share FROM t) SELECT term_id, party_a, party_b, both_voted, same_vote, share FROM s "
-        "UNION ALL SELECT term_id, party_b, party_a, both_voted, same_vote, share FROM s"
-    ),
-    "motions_monthly": (
-        "SELECT month_start, strftime(month_start, '%b %Y') AS label, CAST(sum(accepted) AS "
-        "BIGINT) AS accepted, CAST(sum(rejected) AS BIGINT) AS rejected FROM "
-        "mart_outcomes_monthly WHERE case_type = 'motion' GROUP BY month_start"
-    ),
-    "motions_by_party": (
-        "SELECT m.term_id, m.party, o.seat_rank, m.accepted, m.rejected, CAST(m.accepted AS "
-        "DOUBLE) / (m.accepted + m.rejected) AS share FROM (SELECT term_id, submitter_party AS "
-        "party, CAST(sum(accepted) AS BIGINT) AS accepted, CAST(sum(rejected) AS BIGINT) AS "
-        "rejected FROM mart_outcomes_by_submitter WHERE case_type = 'motion' GROUP BY 1, 2) m "
-        "JOIN party_seat_order o ON o.term_id = m.term_id AND o.party = m.party "
-        "WHERE m.accepted + m.rejected > 0"
-    ),
-}

@@ -183,26 +183,3 @@ def stage(model: str, log: DataFrame) -> DataFrame:
 
 def log_of(model: str) -> str:
     return STAGING_MODELS[model][0]
-
-
-# Reference SQL (DuckDB) for each staging model, as a CTE body over the raw log.
-def _staging_sql(model: str) -> str:
-    table, mapping = STAGING_MODELS[model]
-    items = []
-    for out, src in mapping:
-        if (model, out) == ("stg_votes", "vote"):
-            items.append(
-                "CASE soort WHEN 'Voor' THEN 'for' WHEN 'Tegen' THEN 'against' "
-                "WHEN 'Niet deelgenomen' THEN 'not_voted' END AS vote"
-            )
-        else:
-            items.append(f"{src} AS {out}")
-    items.append("source_updated")
-    return (
-        f"SELECT {', '.join(items)} FROM (SELECT *, row_number() OVER (PARTITION BY id "
-        "ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, "
-        f"loaded_at DESC NULLS LAST) AS rn FROM {table}) WHERE rn = 1 AND NOT deleted"
-    )
-
-
-STAGING_SQL: dict[str, str] = {model: _staging_sql(model) for model in STAGING_MODELS}

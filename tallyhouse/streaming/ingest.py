@@ -8,17 +8,18 @@ micro-batch:
    entity's checkpoint as it stood when the run started, each token once (a page
    fetched twice, or a page whose entries an earlier micro-batch of the same run
    already landed, adds nothing);
-2. appends the typed rows to each entity's log (rows first);
-3. appends one checkpoint row per chunk (the entity's changes from at most
-   ``pages_per_batch`` fetched pages, so at most 5,000 changes), at the chunk's
-   highest token (checkpoint second), and one ledger row per log append with the
-   bytes written.
-
-A crash between 2 and 3 leaves rows without a checkpoint: the next run lands them
-again, and version resolution removes the copies. After the query ends, every
-entity that landed nothing gets an ``idle`` checkpoint at its unchanged token, so a
-quiet run still leaves a heartbeat. The stream's own offsets live under the log
-folder, so a restart after a stop resumes with the pages it has not yet processed.
+2. takes the new changes in chunks, each of at most ``pages_per_batch`` fetched pages
+   and so of at most 5,000 changes. A chunk's typed rows are appended to the logs first;
+   one checkpoint row per entity, at the chunk's highest token, and one ledger row per
+   append follow before the next chunk begins.
+
+A stop between rows and checkpoint leaves rows without one: the next run lands them again,
+and version resolution removes the copies. Pages need not come in the order of their
+tokens, so the highest checkpoint does not tell what has landed. A run therefore saves the
+positions it starts from beside the stream's offsets, and a run that follows an unfinished
+one goes on from the same positions. After the query ends, every entity that landed
+nothing gets an ``idle`` checkpoint at its unchanged token, so a quiet run still leaves a
+heartbeat.
 """
 
 from __future__ import annotations
@@ -132,41 +133,59 @@ class FeedBatchWriter:
         # Written once to the shared scratch folder: the batch then no longer depends
         # on the logs it appends to, and a lost executor recomputes from these files.
         scratch = session.fresh_dir(self.spark, f"feed-batch-{self.run_stamp}-{micro_batch}")
-        fresh.withColumn("_batch_id", batch_id).write.parquet(scratch)
+        fresh.withColumn("_batch_id", batch_id).withColumn("_chunk", chunk).write.parquet(scratch)
         self._land(self.spark.read.parquet(scratch))
 
     def _land(self, staged: DataFrame) -> None:
+        """Lands the staged changes chunk by chunk, in the order of their pages."""
+        found = staged.groupBy("_chunk").agg(F.collect_set("_entity").alias("entities"))
+        for chunk, entities in sorted((r["_chunk"], sorted(r["entities"])) for r in found.collect()):
+            self._land_chunk(staged.filter(F.col("_chunk") == chunk), entities)
+
+    def _land_chunk(self, staged: DataFrame, entities: list[str]) -> None:
         loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
-        entities = [r["_entity"] for r in staged.select("_entity").distinct().collect()]
         ledger = []
-        for name in sorted(entities):
+        for name in entities:
             entity = specs.BY_NAME[name]
             mine = staged.filter(F.col("_entity") == name)
             rows = feed.land_feed_rows(mine, entity, F.col("_batch_id"), loaded_at)
             written = append_change_log(rows, self.log_dir, entity)
             ledger.append((dt.datetime.now(dt.timezone.utc), "feed", entity.table, written))
             self.landed.add(name)
-        if not entities:
-            return
-        # Checkpoints after rows: one per landed chunk, at its highest token.
-        (
-            staged.groupBy("_entity", "_batch_id")
-            .agg(F.max("resume_token").alias("resume_token"))
-            .select(
-                F.col("_entity").alias("entity"),
-                "resume_token",
-                F.lit("feed").alias("mode"),
-                F.col("_batch_id").alias("batch_id"),
-                F.lit(dt.datetime.now(dt.timezone.utc)).alias("recorded_at"),
-            )
-            .write.mode("append")
-            .parquet(table_path(self.log_dir, "checkpoints"))
-        )
+        checkpoints = staged.groupBy("_entity", "_batch_id").agg(F.max("resume_token").alias("resume_token"))
+        checkpoints.select(
+            F.col("_entity").alias("entity"),
+            "resume_token",
+            F.lit("feed").alias("mode"),
+            F.col("_batch_id").alias("batch_id"),
+            F.lit(dt.datetime.now(dt.timezone.utc)).alias("recorded_at"),
+        ).write.mode("append").parquet(table_path(self.log_dir, "checkpoints"))
         self.spark.createDataFrame(ledger, specs.LEDGER_SCHEMA).write.mode("append").parquet(
             table_path(self.log_dir, "storage_ledger")
         )
 
 
+RUNS_SCHEMA = "stamp string, finished boolean, positions map<string,bigint>"
+
+
+def start_positions(spark: SparkSession, log_dir: str, current: dict[str, int]) -> dict[str, int]:
+    """The positions this run starts from: those of the last run if it never finished."""
+    path = os.path.join(log_dir, "_feed_runs")
+    if not path_exists(spark, path):
+        return current
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(path)
+    last = runs.orderBy(F.desc("stamp"), F.desc("finished")).first()
+    if last is None or last["finished"]:
+        return current
+    return {**current, **last["positions"]}
+
+
+def _record_run(spark: SparkSession, log_dir: str, stamp: str, finished: bool, positions: dict[str, int]) -> None:
+    spark.createDataFrame([(stamp, finished, positions)], RUNS_SCHEMA).write.mode("append").parquet(
+        os.path.join(log_dir, "_feed_runs")
+    )
+
+
 def ingest_feed_changes(
     spark: SparkSession,
     pages_dir: str,
@@ -180,8 +199,10 @@ def ingest_feed_changes(
     before reading anything when a checkpointed log is gone; the stream fails when
     an entry lacks a token or names an entity never bootstrapped.
     """
-    positions = preflight(spark, log_dir)
+    current = preflight(spark, log_dir)
+    positions = start_positions(spark, log_dir, current)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    _record_run(spark, log_dir, stamp, False, positions)
     writer = FeedBatchWriter(spark, log_dir, positions, stamp, pages_per_batch)
     pages = (
         spark.readStream.schema(specs.FEED_PAGE_SCHEMA)
@@ -199,13 +220,14 @@ def ingest_feed_changes(
         raise query.exception()
     idle = [
         (name, token, "idle", f"idle-{name}-{stamp}", dt.datetime.now(dt.timezone.utc))
-        for name, token in positions.items()
+        for name, token in current.items()
         if name not in writer.landed
     ]
     if idle:
         spark.createDataFrame(idle, specs.CHECKPOINT_SCHEMA).write.mode("append").parquet(
             table_path(log_dir, "checkpoints")
         )
+    _record_run(spark, log_dir, stamp, True, positions)
     return stamp
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,54 @@ def test_lands_above_checkpoint_once_then_idles(spark, scratch_dir):
     assert ledger.filter("bytes_written > 0").count() >= 1
 
 
+def test_restart_lands_pages_below_the_last_checkpoint(spark, scratch_dir, monkeypatch):
+    """The first file has the higher tokens; the run stops before the second."""
+    logs, pages = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "pages")
+    seed(spark, logs)
+    write_pages(spark, pages, [page(entry(13, PERSON, id_="p3"), entry(14, PERSON, id_="p4"))])
+    time.sleep(1.1)  # the stream takes files by age
+    write_pages(spark, pages, [page(entry(11, PERSON, id_="p1"), entry(12, PERSON, id_="p2"))], first_id=50)
+    land = ingest.FeedBatchWriter._land_chunk
+    chunks = []
+
+    def stop_at_the_second(self, staged, entities):
+        chunks.append(entities)
+        if len(chunks) == 2:
+            raise RuntimeError("stopped")
+        land(self, staged, entities)
+
+    monkeypatch.setattr(ingest.FeedBatchWriter, "_land_chunk", stop_at_the_second)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.ingest_feed_changes(spark, pages, logs, pages_per_trigger=1)
+    tokens = read_log(spark, logs, "persoon_changes").filter("origin = 'feed'").select("resume_token")
+    assert sorted(r[0] for r in tokens.collect()) == [13, 14]
+    assert read_checkpoints(spark, logs).agg(F.max("resume_token")).first()[0] == 14
+
+    monkeypatch.setattr(ingest.FeedBatchWriter, "_land_chunk", land)
+    ingest.ingest_feed_changes(spark, pages, logs, pages_per_trigger=1)
+    tokens = read_log(spark, logs, "persoon_changes").filter("origin = 'feed'").select("resume_token")
+    assert sorted({r[0] for r in tokens.collect()}) == [11, 12, 13, 14]
+
+
+def test_each_chunk_is_checkpointed_before_the_next(spark, scratch_dir, monkeypatch):
+    logs, pages = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "pages")
+    seed(spark, logs)
+    write_pages(spark, pages, [page(entry(11, PERSON, id_="p1")), page(entry(12, PERSON, id_="p2"))])
+    land = ingest.FeedBatchWriter._land_chunk
+
+    def stop_after_the_first(self, staged, entities):
+        if self.landed:
+            raise RuntimeError("stopped")
+        land(self, staged, entities)
+
+    monkeypatch.setattr(ingest.FeedBatchWriter, "_land_chunk", stop_after_the_first)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.ingest_feed_changes(spark, pages, logs, pages_per_batch=1)
+    feed_rows = read_log(spark, logs, "persoon_changes").filter("origin = 'feed'").collect()
+    checkpoints = read_checkpoints(spark, logs).filter("mode = 'feed'").collect()
+    assert [r["resume_token"] for r in feed_rows] == [r["resume_token"] for r in checkpoints] == [11]
+
+
 def test_missing_log_with_checkpoint_fails(spark, scratch_dir):
     logs = os.path.join(scratch_dir, "logs")
     seed(spark, logs, with_log=False)

@@ -50,7 +50,7 @@ def test_agreement_matrix_threshold_and_symmetry(spark):
 def test_months_add_up_to_terms(spark, data_root):
     models = Models.from_folder(spark, os.path.join(data_root, "sf0.01"))
     monthly = models.mart_party_participation.filter(F.col("term_id").isNotNull())
-    by_term = report.participation_by_term(monthly, report.party_seat_order(monthly))
+    by_term = report.participation_by_term(monthly)
     summed = monthly.groupBy("term_id", "party").agg(F.sum("decisions").alias("d"))
     joined = by_term.join(summed, ["term_id", "party"])
     assert joined.count() == by_term.count() > 0
