@@ -110,7 +110,7 @@ def gather(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.
     return values[np.arange(offsets[-1]) + np.repeat(ends[which] - offsets[:-1], lengths)], offsets
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``most`` bytes (one row at least)."""
     lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
     part = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // most
