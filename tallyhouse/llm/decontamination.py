@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokens import slices
+from tallyhouse.llm.tokens import slices, small_batches
 from tallyhouse.llm.words import Words, mix
 
 SEED = 3
@@ -149,6 +149,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     than three words cannot be found. A null text is empty. What the driver and the tasks
     hold is one part of the benchmark of at most ``BENCHMARK_BYTES``.
     """
+    small_batches(docs)
     benchmark = benchmark.filter("text is not null").select("item_id", F.col("text").cast("string"))
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BENCHMARK_BYTES + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokens import Encoder, read_tokenizer, slices
+from tallyhouse.llm.tokens import Encoder, read_tokenizer, slices, small_batches
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -46,6 +46,7 @@ def pack_documents(
     """
     if context < 2 or context & (context - 1):
         raise ValueError("the context length must be a power of two")
+    small_batches(docs)
     spec = read_tokenizer(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.labelled import by_slices, calibrate, probability, training_sample
-from tallyhouse.llm.tokens import slices
+from tallyhouse.llm.tokens import slices, small_batches
 from tallyhouse.llm.words import Words, mix
 
 SLOTS = 1 << 18  # n-grams are hashed to as many features
@@ -143,6 +143,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
     Only ``text`` is looked at; a null text is empty, and an empty one gets the score of a
     text without features. ``quality`` replaces a column of that name.
     """
+    small_batches(docs)
     weights, curve = train(docs, labels, most)
 
     @F.arrow_udf("double")

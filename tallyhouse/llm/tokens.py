@@ -110,6 +110,11 @@ def gather(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.
     return values[np.arange(offsets[-1]) + np.repeat(ends[which] - offsets[:-1], lengths)], offsets
 
 
+def small_batches(docs: DataFrame) -> None:
+    """Sends whole texts to Python in batches of fewer rows, which bounds both sides' buffers."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``most`` bytes (one row at least)."""
     lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
@@ -123,6 +128,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[
 def token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """One row per document: ``n_tokens``, the length of its encoded text (null: 0)."""
     spec = read_tokenizer(tokenizer_path)
+    small_batches(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(spec)

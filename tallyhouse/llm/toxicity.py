@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.labelled import by_slices, calibrate, probability, training_sample
-from tallyhouse.llm.tokens import slices
+from tallyhouse.llm.tokens import slices, small_batches
 from tallyhouse.llm.words import Words, mix
 
 TELLING = 2
@@ -137,5 +137,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Da
     Only ``text`` is looked at; a null text is empty, and an empty one compares as even.
     ``toxicity`` replaces a column of that name.
     """
+    small_batches(docs)
     model, curve = train(docs, labels, most)
     return docs.withColumn("toxicity", _margin(model, curve)(F.col("text").cast("string")))
