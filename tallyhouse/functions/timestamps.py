@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import ZONE
 
-_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# An offset only follows a time: the end of a bare date looks like one.
+_OFFSET = r":[0-9.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_BARE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def source_instant(text: Column | str, zone: str = ZONE) -> Column:
@@ -26,6 +28,7 @@ def source_instant(text: Column | str, zone: str = ZONE) -> Column:
     """
     raw = F.col(text) if isinstance(text, str) else text
     cut = F.regexp_replace(F.trim(raw), r"(\.[0-9]{6})[0-9]+", "$1")
+    cut = F.when(cut.rlike(_BARE_DATE), F.concat(cut, F.lit("T00:00:00"))).otherwise(cut)
     with_zone = F.when(cut.rlike(_OFFSET), cut).otherwise(F.concat(cut, F.lit(zone)))
     # An explicit type, not the name "timestamp": a session whose default timestamp
     # type is zone-less must still get UTC instants here.

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from tallyhouse import specs
 from tallyhouse.functions.dates import local_date
-from tallyhouse.operators.versions import latest_versions, loaded_by
+from tallyhouse.operators.versions import latest_versions, loaded_by, state_changes, version_intervals
 from tallyhouse.plans.core import SCOPE_START
+from tallyhouse.sources.logs import with_log_name
 
 STATUS_AS_OF = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
 BELIEF_AS_OF = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
@@ -62,6 +63,17 @@ def latest_versions_as_of(logs: dict[str, DataFrame], as_of: dt.datetime = BELIE
     return current_state(believed, ["id", "source_updated", "resume_token", "loaded_at", "deleted"])
 
 
+def version_history(logs: dict[str, DataFrame]) -> DataFrame:
+    """Full history: each version in all logs, tombstones too, with its valid interval."""
+    return _union([with_log_name(version_intervals(log), table) for table, log in logs.items()])
+
+
+def state_changes_by_day(logs: dict[str, DataFrame]) -> DataFrame:
+    """What each UTC day's loads did to the current state of each log."""
+    day = local_date("loaded_at", "UTC")
+    return _union([with_log_name(state_changes(log, day), table) for table, log in logs.items()])
+
+
 def checkpoint_positions(checkpoints: DataFrame) -> DataFrame:
     """Per entity: its highest token (not its newest row), rows and latest record time."""
     return checkpoints.groupBy("entity").agg(

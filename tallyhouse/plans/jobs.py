@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import session, specs
-from tallyhouse.plans import build, changelog, quality
+from tallyhouse.plans import analysis, build, changelog, loading, quality
 from tallyhouse.plans.models import Models, Report
-from tallyhouse.sources import feed, tables
+from tallyhouse.sources import feed, snapshot, tables
 from tallyhouse.sources.logs import (
     path_exists,
     read_checkpoints,
     read_feed_pages,
     read_log,
     read_logs,
+    read_snapshot_pages,
+    read_storage_ledger,
     table_path,
 )
 
@@ -177,7 +179,40 @@ def motions_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder).motions_by_party
 
 
+# voting behaviour
+def decision_seat_tally(spark: SparkSession, folder: str) -> DataFrame:
+    models = _models(spark, folder)
+    return analysis.decision_seat_tally(models.stg_votes, models.dim_decision)
+
+
+def party_line_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    models = _models(spark, folder)
+    return analysis.party_line_breaks(models.fct_member_vote, models.dim_party, models.dim_member)
+
+
+def parties_submitting_together(spark: SparkSession, folder: str) -> DataFrame:
+    models = _models(spark, folder)
+    return analysis.parties_submitting_together(
+        models.bridge_case_submitter, models.dim_party, models.dim_case
+    )
+
+
 # change logs and loader bookkeeping
+def version_history(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.version_history(read_logs(spark, folder))
+
+
+def state_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return changelog.state_changes_by_day(read_logs(spark, folder))
+
+
+def write_volume_by_step(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return loading.write_volume_by_step(read_storage_ledger(spark, folder))
+
+
 def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
     return changelog.all_latest_versions(read_logs(spark, folder))
@@ -224,15 +259,15 @@ def _checked(spark: SparkSession, folder: str, check) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return _checked(spark, folder, quality.check_unique)
+    return build.run_check(spark, folder, quality.check_unique)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return _checked(spark, folder, quality.check_not_null)
+    return build.run_check(spark, folder, quality.check_not_null)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return _checked(spark, folder, quality.check_relationships)
+    return build.run_check(spark, folder, quality.check_relationships)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,3 +365,32 @@ def land_person_rows(spark: SparkSession, folder: str) -> DataFrame:
         _entries(spark, folder), person, F.lit(None).cast("string"), F.current_timestamp()
     )
     return rows.drop("batch_id", "loaded_at")
+
+
+# snapshot pages
+def land_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the snapshot pages as a log row, in the columns that all logs share."""
+    session.configure(spark)
+    return snapshot.land_all_entities(read_snapshot_pages(spark, folder))
+
+
+def bootstrap_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot pages landed in new logs of a fresh folder: (entity, rows, checkpoint)."""
+    session.configure(spark)
+    return loading.bootstrap_snapshot(
+        spark, read_snapshot_pages(spark, folder), session.fresh_dir(spark, "bootstrap")
+    )
+
+
+def initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse started from nothing in a fresh folder: the snapshot, then the feed.
+
+    The pages are named by a pattern, since a stream reads a table that is one file only so.
+    """
+    session.configure(spark)
+    return loading.initial_load(
+        spark,
+        read_snapshot_pages(spark, folder),
+        f"{table_path(folder, 'feed_pages')}*",
+        session.fresh_dir(spark, "initial-load"),
+    )

@@ -29,26 +29,28 @@ FAIL_AFTER_HOURS = 54
 # Checks whose violations are known source problems: reported, never failing a run.
 WARN_CHECKS = ("check_active_party", "check_member_has_seat", "check_actor_has_case")
 
-# Columns not compared between a snapshot row and a feed row of the same version.
-PARITY_IGNORED = ("resume_token", "origin", "batch_id", "loaded_at", "api_updated")
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _labelled(df: DataFrame, model: str, column: str) -> DataFrame:
-    return df.select(F.lit(model).alias("model"), F.lit(column).alias("column"), *df.columns)
+def _values(models: Models, name: str, column: str) -> DataFrame:
+    """The non-NULL values of one column as text, named by model and column."""
+    df = models.model(name).select(F.col(column).cast("string").alias("value"))
+    return df.filter(F.col("value").isNotNull()).select(
+        F.lit(name).alias("model"), F.lit(column).alias("column"), "value"
+    )
+
+
+def _count_values(frames: list[DataFrame], count: str) -> DataFrame:
+    """One aggregation over the values of many columns."""
+    return _union(frames).groupBy("model", "column", "value").agg(F.count(F.lit(1)).alias(count))
 
 
 def check_unique(models: Models) -> DataFrame:
     """Repeated non-NULL values of each model's first (key) column."""
-    frames = []
-    for name in UNIQUE_KEYS:
-        df = models.model(name)
-        key = df.columns[0]
-        frames.append(_labelled(checks.check_unique(df, key), name, key))
-    return _union(frames)
+    keys = [_values(models, name, models.model(name).columns[0]) for name in UNIQUE_KEYS]
+    return _count_values(keys, "occurrences").filter(F.col("occurrences") > 1)
 
 
 def check_not_null(models: Models) -> DataFrame:
@@ -61,20 +63,29 @@ def check_not_null(models: Models) -> DataFrame:
 
 
 def check_relationships(models: Models) -> DataFrame:
-    """Foreign-key values with no parent row, as text, with the rows carrying them."""
-    frames = []
+    """Foreign-key values with no parent row, as text, with the rows carrying them.
+
+    All columns that point at one parent meet it in one join, a row per distinct value.
+    """
+    children: dict[tuple[str, str], list[DataFrame]] = {}
     for name, col, parent, key in RELATIONSHIPS:
-        orphans = checks.check_relationships(models.model(name), col, models.model(parent), key)
-        frames.append(_labelled(orphans, name, col))
-    return _union(frames)
+        children.setdefault((parent, key), []).append(_values(models, name, col))
+    return _union(
+        [
+            _count_values(frames, "rows").join(
+                models.model(parent).select(F.col(key).cast("string").alias("value")), "value", "left_anti"
+            ).select("model", "column", "value", "rows")
+            for (parent, key), frames in children.items()
+        ]
+    )
 
 
 def check_accepted_values(models: Models) -> DataFrame:
-    frames = []
-    for name, col, values in ACCEPTED_VALUES:
-        bad = checks.check_accepted_values(models.model(name), col, values)
-        frames.append(_labelled(bad, name, col))
-    return _union(frames)
+    """Values of decoded columns outside their lists (exact; NULL passes)."""
+    return _count_values(
+        [_values(models, name, col).filter(~F.col("value").isin(*values)) for name, col, values in ACCEPTED_VALUES],
+        "rows",
+    )
 
 
 def check_single_row(models: Models) -> DataFrame:
@@ -157,53 +168,35 @@ def check_actor_has_case(models: Models) -> DataFrame:
     )
 
 
-def _same(col: str) -> Column:
-    return F.col(f"s.{col}").eqNullSafe(F.col(f"f.{col}"))
+def _fingerprint(column: str, kind: str) -> Column:
+    """64 bits for a value, so that long texts need not be shuffled; NULL has its own."""
+    value = F.to_json(column) if kind == "links" else F.col(column)
+    return F.xxhash64(value)
 
 
 def check_feed_snapshot_parity(logs: dict[str, DataFrame]) -> DataFrame:
     """Versions landed by both the snapshot and the feed whose contents disagree.
 
-    Snapshot and feed rows of one log, each side reduced to its distinct contents,
-    meet in an equi-join on (id, source_updated);
-    every payload column is compared NULL-safely (arrays element by element), and
-    the names of differing columns are gathered per version.
+    One aggregation per log: where a version has rows of both origins, a column differs
+    between them exactly when its rows do not all hold one value. Values are compared by
+    64-bit fingerprints, and replayed copies combine before the shuffle.
     """
     frames = []
     for table, log in logs.items():
-        entity = specs.BY_TABLE[table]
-        compared = [c for c in entity.column_names if c not in PARITY_IGNORED + ("id", "source_updated")]
-        # Exact copies (crash replays, repeated loads) differ in nothing compared, so
-        # each side keeps one row per distinct content: a version copied many times
-        # cannot multiply the pairs.
-        def side(origin: str) -> DataFrame:
-            return (
-                log.filter((F.col("origin") == origin) & F.col("source_updated").isNotNull())
-                .select("id", "source_updated", *compared)
-                .distinct()
-            )
-
-        snap, feed = side("snapshot"), side("feed")
-        pairs = snap.alias("s").join(
-            feed.alias("f"),
-            (F.col("s.id") == F.col("f.id"))
-            & (F.col("s.source_updated") == F.col("f.source_updated")),
+        compared = {"deleted": "field", **{c.name: c.kind for c in specs.BY_TABLE[table].columns}}
+        marks = log.filter(F.col("source_updated").isNotNull()).select(
+            "id", "source_updated", "origin", *[_fingerprint(c, kind).alias(c) for c, kind in compared.items()]
         )
-        differing = F.filter(
-            F.array(*[F.when(~_same(c), F.lit(c)) for c in compared]),
-            lambda x: x.isNotNull(),
+        versions = marks.groupBy("id", "source_updated").agg(
+            F.max(F.col("origin") == "snapshot").alias("_snapshot"),
+            F.max(F.col("origin") == "feed").alias("_feed"),
+            *[(F.min(c) != F.max(c)).alias(c) for c in compared],
         )
+        differing = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in sorted(compared)]))
         frames.append(
-            pairs.select(
-                F.lit(table).alias("log"),
-                F.col("s.id").alias("id"),
-                F.col("s.source_updated").alias("source_updated"),
-                differing.alias("_diff"),
-            )
-            .filter(F.size("_diff") > 0)
-            .select("log", "id", "source_updated", F.explode("_diff").alias("_column"))
-            .groupBy("log", "id", "source_updated")
-            .agg(F.sort_array(F.collect_set("_column")).alias("columns"))
+            versions.filter("_snapshot and _feed")
+            .select(F.lit(table).alias("log"), "id", "source_updated", differing.alias("columns"))
+            .filter(F.size("columns") > 0)
         )
     return _union(frames)
 
@@ -213,6 +206,39 @@ def contract_issues(models: Models) -> dict[str, list[str]]:
     return {name: checks.schema_differences(models.model(name), cols) for name, cols in CONTRACTS.items()}
 
 
+def check_contract(models: Models) -> DataFrame:
+    """Column differences and declared-check violations, a row per contracted model and rule."""
+    rules = [(m, "contract", len(i), "; ".join(i) or None) for m, i in contract_issues(models).items()]
+    declared = [(name, f"unique:{models.model(name).columns[0]}") for name in UNIQUE_KEYS]
+    declared += [(name, f"not_null:{col}") for name, cols in REQUIRED.items() for col in cols]
+    declared += [(name, f"relationships:{col}") for name, col, _, _ in RELATIONSHIPS]
+    declared += [(name, f"accepted_values:{col}") for name, col, _ in ACCEPTED_VALUES]
+    declared += [("mart_overview", "single_row")]
+    rules += [(name, rule, 0, None) for name, rule in declared if name in CONTRACTS]
+
+    def counted(violating: DataFrame, rule: str, rows: str) -> DataFrame:
+        name = F.concat(F.lit(f"{rule}:"), "column")
+        return violating.select("model", name.alias("rule"), F.col(rows).alias("found"))
+
+    overview = check_single_row(models).select(
+        F.lit("mart_overview").alias("model"), F.lit("single_row").alias("rule"), F.lit(1).alias("found")
+    )
+    found = _union(
+        [
+            counted(check_unique(models), "unique", "occurrences"),
+            counted(check_not_null(models), "not_null", "nulls"),
+            counted(check_relationships(models), "relationships", "rows"),
+            counted(check_accepted_values(models), "accepted_values", "rows"),
+            overview,
+        ]
+    )
+    listed = models.spark.createDataFrame(rules, "model string, rule string, differences bigint, detail string")
+    violations = F.col("differences") + F.coalesce("found", F.lit(0))
+    return listed.join(found.groupBy("model", "rule").agg(F.sum("found").alias("found")), ["model", "rule"], "left").select(
+        "model", "rule", F.lit("error").alias("severity"), violations.cast("bigint").alias("violations"), "detail"
+    )
+
+
 # Every data test by name, as a function of the model graph and the raw tables.
 DATA_TESTS: dict[str, Callable[[Models, DataFrame, dt.datetime], DataFrame]] = {
     "check_unique": lambda m, cp, t: check_unique(m),
@@ -230,4 +256,5 @@ DATA_TESTS: dict[str, Callable[[Models, DataFrame, dt.datetime], DataFrame]] = {
     "check_member_has_seat": lambda m, cp, t: check_member_has_seat(m),
     "check_actor_has_case": lambda m, cp, t: check_actor_has_case(m),
     "check_feed_snapshot_parity": lambda m, cp, t: check_feed_snapshot_parity(m.logs),
+    "check_contract": lambda m, cp, t: check_contract(m),
 }

@@ -41,6 +41,16 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_snapshot_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(specs.SNAPSHOT_PAGE_SCHEMA).parquet(
+        table_path(folder, "snapshot_pages")
+    )
+
+
+def read_storage_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(specs.LEDGER_SCHEMA).parquet(table_path(folder, "storage_ledger"))
+
+
 def empty_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], specs.BY_TABLE[table].schema)
 

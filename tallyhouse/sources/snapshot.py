@@ -11,6 +11,8 @@ the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,3 +83,14 @@ def land_snapshot_rows(
         cols.append(value.alias(col.name))
     return items.select(*cols)
 
+
+def land_all_entities(pages: DataFrame) -> DataFrame:
+    """Rows of every entity's pages in the shared log columns, named by their log."""
+    shared = ["id", "deleted", "source_updated", "api_updated", "resume_token", "origin"]
+    frames = [
+        land_snapshot_rows(
+            pages.filter(F.col("entity") == entity.name), entity, F.lit(None).cast("string"), F.current_timestamp()
+        ).select(F.lit(entity.table).alias("log"), *shared)
+        for entity in specs.ENTITIES
+    ]
+    return reduce(DataFrame.unionByName, frames)

@@ -282,3 +282,14 @@ FEED_PAGE_SCHEMA = T.StructType(
         T.StructField("body", STRING, True),
     ]
 )
+
+SNAPSHOT_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", BIGINT, True),
+        T.StructField("entity", STRING, True),
+        T.StructField("page_number", BIGINT, True),
+        T.StructField("feed_head", BIGINT, True),
+        T.StructField("fetched_at", TIMESTAMP, True),
+        T.StructField("body", STRING, True),
+    ]
+)
