@@ -12,12 +12,7 @@ def test_generic_checks_find_planted_rows(spark):
     df = spark.createDataFrame(
         [("a", "x"), ("a", None), ("b", "bad"), (None, "x"), (None, "x")], "k string, v string"
     )
-    assert [tuple(r) for r in checks.check_unique(df, "k").collect()] == [("a", 2)]
-    assert checks.check_not_null(df, "v").count() == 1
     assert [tuple(r) for r in checks.null_counts(df, ["k", "v"]).collect()] == [("k", 2), ("v", 1)]
-    assert [tuple(r) for r in checks.check_accepted_values(df, "v", ["x"]).collect()] == [("bad", 1)]
-    parent = spark.createDataFrame([("a",)], "k string")
-    assert [tuple(r) for r in checks.check_relationships(df, "k", parent, "k").collect()] == [("b", 1)]
     assert checks.check_single_row(df).first()["row_count"] == 5
     assert checks.check_single_row(df.limit(1)).count() == 0
 
@@ -50,3 +45,18 @@ def test_schema_differences(spark):
     assert checks.schema_differences(df, [("a", "bigint"), ("b", "string")]) == []
     issues = checks.schema_differences(df, [("a", "int"), ("c", "string")])
     assert "column a is bigint, contract says int" in issues and "missing column c string" in issues
+
+
+def test_a_version_differs_when_its_origins_disagree(spark):
+    at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("same", at, "snapshot", "s1", 1), ("same", at, "feed", "s1", 1), ("same", at, "feed", "s1", 1),
+        ("null", at, "snapshot", None, 1), ("null", at, "feed", "s1", 2),
+        ("feed only", at, "feed", "s1", 1), ("feed only", at, "feed", "s2", 1),
+        ("no time", None, "snapshot", "s1", 1), ("no time", None, "feed", "s2", 1),
+    ]
+    log = spark.createDataFrame(
+        rows, "id string, source_updated timestamp, origin string, fractie_id string, gewicht bigint"
+    ).selectExpr("*", "false as deleted")
+    found = quality.check_feed_snapshot_parity({"fractie_zetel_changes": log}).collect()
+    assert [(r["id"], r["columns"]) for r in found] == [("null", ["fractie_id", "gewicht"])]

@@ -134,6 +134,25 @@ def odata_page(items):
     return '{"value":[' + ",".join(items) + "]}"
 
 
+def snapshot_pages(spark, *pages):
+    at = dt.datetime(2027, 1, 1, tzinfo=UTC)
+    rows = [(i, entity, i, head, at, body) for i, (entity, head, body) in enumerate(pages, 1)]
+    return spark.createDataFrame(rows, specs.SNAPSHOT_PAGE_SCHEMA)
+
+
+def test_initial_load_lands_the_feed_after_the_snapshot(spark, scratch_dir):
+    logs, feed_pages = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "pages")
+    people = odata_page(['{"Id":"p1","GewijzigdOp":"2026-09-10T13:30:01Z"}', '{"Id":"p2"}', '{"Id":"p2"}'])
+    snapshot = snapshot_pages(spark, ("Persoon", 10, people), ("Fractie", 10, odata_page([])))
+    body = page(entry(9, PERSON, id_="old"), entry(11, PERSON, id_="p3"), entry(12, "", id_="p1", deleted="true"))
+    write_pages(spark, feed_pages, [body, body])
+    got = {r["entity"]: tuple(r)[1:] for r in loading.initial_load(spark, snapshot, feed_pages, logs).collect()}
+    assert len(got) == len(specs.ENTITIES)
+    assert got["Persoon"] == (3, 2, 12, 2)  # p2 and p3 live on
+    assert got["Fractie"] == (0, 0, 10, 0)
+    assert got["Zaak"] == (0, 0, None, 0)  # no page, not even an empty one
+
+
 def test_bootstrap_lands_snapshot_and_records_head(spark, scratch_dir):
     logs = os.path.join(scratch_dir, "logs")
     items = [
@@ -142,8 +161,8 @@ def test_bootstrap_lands_snapshot_and_records_head(spark, scratch_dir):
         '"DatumActief":"2020-01-01T00:00:00+01:00","DatumInactief":null,"Geheim":"x"}',
         '{"Id":"f2","Verwijderd":true,"GewijzigdOp":"2026-09-11T10:00:00Z"}',
     ]
-    pages = spark.createDataFrame([(0, odata_page(items))], "page_no bigint, body string")
-    summary = loading.bootstrap_snapshot(spark, {"Fractie": pages}, logs, head=500)
+    pages = snapshot_pages(spark, ("Fractie", 500, odata_page(items)))
+    summary = loading.bootstrap_snapshot(spark, pages, logs)
     assert [(r["entity"], r["rows"], r["checkpoint"]) for r in summary.collect()] == [("Fractie", 2, 500)]
     log = {r["id"]: r for r in read_log(spark, logs, "fractie_changes").collect()}
     assert log["f1"]["naam_nl"] == "Partij" and log["f1"]["aantal_zetels"] == 3
@@ -152,8 +171,8 @@ def test_bootstrap_lands_snapshot_and_records_head(spark, scratch_dir):
     cp = read_checkpoints(spark, logs).first()
     assert (cp["entity"], cp["resume_token"], cp["mode"]) == ("Fractie", 500, "bootstrap")
     with pytest.raises(loading.AlreadyBootstrapped):
-        loading.bootstrap_snapshot(spark, {"Fractie": pages}, logs, head=600)
-    loading.bootstrap_snapshot(spark, {"Fractie": pages}, logs, head=600, force=True)
+        loading.bootstrap_snapshot(spark, pages, logs)
+    loading.bootstrap_snapshot(spark, pages, logs, force=True)
     assert read_log(spark, logs, "fractie_changes").count() == 4
 
 

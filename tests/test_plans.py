@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,16 +10,21 @@ import pytest
 from tallyhouse.plans import jobs
 from tallyhouse.plans.models import CORE, MARTS, REPORT, STAGING, Models, Report
 from tallyhouse.plans.quality import DATA_TESTS
+from tallyhouse.sources.logs import read_checkpoints
 
 MODELS = STAGING + CORE + MARTS
 QUERIES = list(MODELS + REPORT) + sorted(DATA_TESTS) + [
     "latest_versions",
+    "version_history",
+    "state_changes_by_day",
+    "decision_seat_tally",
+    "party_line_breaks",
+    "parties_submitting_together",
     "latest_versions_as_of",
     "checkpoint_positions",
     "checkpoint_history",
     "change_log_status",
     "scope_snapshot",
-    "check_contract",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 # The NULL-key branch of SQL NOT IN attaches the parent's one-row count to each row.
@@ -35,6 +41,9 @@ def planned(spark, folder: str, name: str):
         return Models.from_folder(spark, folder).model(name)
     if name in REPORT:
         return getattr(Report.of(Models.from_folder(spark, folder)), name)
+    if name in DATA_TESTS:
+        as_of = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+        return DATA_TESTS[name](Models.from_folder(spark, folder), read_checkpoints(spark, folder), as_of)
     return getattr(jobs, name)(spark, folder)
 
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tallyhouse import specs
-from tallyhouse.operators.versions import latest_versions
+from tallyhouse.functions.dates import local_date
+from tallyhouse.operators.versions import latest_versions, state_changes, version_intervals
 from tallyhouse.plans import staging
 
 UTC = dt.timezone.utc
@@ -96,3 +97,40 @@ def test_null_source_time_ranks_lowest(spark):
     empty[cols.index("soort")] = "Voor"
     current = latest_versions(vote_log(spark, rows + [tuple(empty)]))
     assert current.filter(F.col("id") == "v1").first()["soort"] == "Tegen"
+
+
+# (id, deleted, source time, token, load time): made-up versions, some late or repeated.
+HISTORY = [
+    ("a", False, None, None, ts(1)),
+    ("a", False, ts(2), None, ts(2, 1)),
+    ("a", False, ts(2), 7, ts(3, 1)),  # the feed's copy of the same version
+    ("a", False, ts(2), 7, ts(3, 1)),
+    ("a", True, ts(4), 9, ts(4, 1)),
+    ("a", False, ts(3), 8, ts(5, 1)),  # late: its place is before the deletion
+    ("a", False, ts(6), 10, ts(6, 1)),  # revived
+    ("b", False, ts(1), 1, ts(6, 2)),
+    ("b", True, ts(2), 2, ts(6, 3)),  # came and went within a day
+]
+
+
+def history(spark):
+    return spark.createDataFrame(
+        HISTORY, "id string, deleted boolean, source_updated timestamp, resume_token bigint, loaded_at timestamp"
+    )
+
+
+def test_intervals_follow_source_time(spark):
+    rows = version_intervals(history(spark)).filter("id = 'a'").collect()
+    day = lambda t: None if t is None else t.day
+    got = [(day(r["valid_from"]), day(r["valid_to"]), r["deleted"], r["resume_token"]) for r in rows]
+    assert sorted(got, key=lambda r: r[0] or 0) == [
+        (None, 2, False, None), (2, 3, False, 7), (3, 4, False, 8), (4, 6, True, 9), (6, None, False, 10),
+    ]
+
+
+def test_each_day_changes_the_state_it_found(spark):
+    rows = state_changes(history(spark), local_date("loaded_at", "UTC")).collect()
+    assert sorted((r["loaded_on"].day, *tuple(r)[1:]) for r in rows) == [
+        # day, landed, added, changed, removed
+        (1, 1, 1, 0, 0), (2, 1, 0, 1, 0), (3, 2, 0, 0, 0), (4, 1, 0, 0, 1), (5, 1, 0, 0, 0), (6, 3, 1, 0, 0),
+    ]
