@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, folder) and returns the documents that it keeps, with all
 their columns; the last one returns the sequences. ``run`` writes every stage's result to
 the cluster's shared folder and reads it back for the next, so a lost executor costs one
-stage's tasks and not the chain.
+stage's tasks and not the chain. At most two stages' results are kept at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, packing, quality, similar, tokens, toxicity
 from tallyhouse.llm.jobs import GOOD_FROM, TOXIC_FROM
-from tallyhouse.session import fresh_dir
+from tallyhouse.session import free_dir, fresh_dir
 
 
 def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The packed sequences of what all stages keep of ``folder``'s documents."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
         path = fresh_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            free_dir(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
