@@ -8,7 +8,9 @@ stage's tasks and not the chain. At most two stages' results are kept at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, packing, quality, similar, tokens, toxicity
@@ -20,16 +22,23 @@ def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(name).alias("label"))
 
 
+def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], column: str, wanted: Column) -> DataFrame:
+    """The ``docs`` that are ``wanted`` by the ``column`` that ``operator`` adds; their own one of that name stays."""
+    aside = f"{column} of the document"
+    judged = operator(docs.withColumnRenamed(column, aside)).filter(wanted)
+    return judged.drop(column).withColumnRenamed(aside, column).select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score_quality(docs, _labels(spark, folder, "quality"))
-    return scored.filter(F.col("quality") >= GOOD_FROM).select(*docs.columns)
+    labels = _labels(spark, folder, "quality")
+    return _keep(docs, lambda d: quality.score_quality(d, labels), "quality", F.col("quality") >= GOOD_FROM)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not count as toxic."""
-    scored = toxicity.score_toxicity(docs, _labels(spark, folder, "toxic"))
-    return scored.filter(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    labels = _labels(spark, folder, "toxic")
+    return _keep(docs, lambda d: toxicity.score_toxicity(d, labels), "toxicity", F.col("toxicity") < TOXIC_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +55,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.find_benchmark_items(docs, benchmark)
-    return found.filter(F.size("leaks") == 0).select(*docs.columns)
+    return _keep(
+        docs, lambda d: decontamination.find_benchmark_items(d, benchmark), "leaks", F.size("leaks") == 0
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
