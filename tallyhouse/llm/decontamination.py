@@ -1,9 +1,9 @@
 """Copies of benchmark items in documents, exact, edited or paraphrased in part.
 
-Runs of ``SEED`` words of the items that are rare in the corpus are the seeds. Where a
-document has one, its words around that place are aligned with the item by the
-Smith-Waterman recurrence, which allows for changed, added and missing words. Case and
-punctuation do not count.
+Every run of ``SEED`` words of an item is a seed. Where a document has one, its words
+around that place are aligned with the item by the Smith-Waterman recurrence, which allows
+for changed, added and missing words. Case and punctuation do not count. A copy without
+``SEED`` successive words of the item left is not found.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from tallyhouse.llm.tokens import slices, small_batches
 from tallyhouse.llm.words import Words, mix
 
 SEED = 3
-SPREAD = 3  # of so many neighbouring seeds of an item the rarest is looked up
 MATCH, MISS = 2, -1  # points for an equal word, and for a changed, added or missing one
 BENCHMARK_BYTES = 32 << 20  # item texts sent to the tasks at once; more are taken in turn
 AT_ONCE = 4_000_000  # cells of the alignments worked out together
@@ -44,22 +43,10 @@ class Items:
         self.seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
         self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(s)) for s in seeds)])
-        self._sort(np.ones(len(self.seeds), bool))
-
-    def _sort(self, keep: np.ndarray) -> None:
-        order = np.flatnonzero(keep)[np.argsort(self.seeds[keep], kind="stable")]
+        order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.item, self.place = self.seeds[order], self.item[order], self.place[order]
         self.distinct, self.first = np.unique(self.seeds, return_index=True)
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keeps the rarest of every ``SPREAD`` neighbours, by documents that have each seed."""
-        often = np.array([documents.get(i, 0) for i in np.searchsorted(self.distinct, self.seeds).tolist()])
-        order = np.lexsort((self.place, often, self.place // SPREAD, self.item))
-        group = self.item[order] * (1 << 32) + self.place[order] // SPREAD
-        keep = np.zeros(len(order), bool)
-        keep[order[np.unique(group, return_index=True)[1]]] = True
-        self._sort(keep)
-
     def find(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of a text's seeds are an item's, and which distinct seed each is."""
         if not len(self.distinct):
@@ -123,24 +110,6 @@ def matches(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, np
     return text[new], item[new], score[new]
 
 
-def _documents_by_seed(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each of the items' distinct seeds stands."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.distinct), np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = Words(part.column("text"), split_marks=True)
-                at, seed = items.find(_seeds(found.hashes))
-                text = np.searchsorted(found.rows, at, "right")
-                total += np.bincount(np.unique(text * len(total) + seed) % len(total), minlength=len(total)) if len(at) else 0
-        there = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["seed", "documents"])
-
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "seed bigint, documents bigint")
-    return {r["seed"]: r["n"] for r in counts.groupBy("seed").agg(F.sum("documents").alias("n")).collect()}
-
-
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
     """All rows and columns of ``docs`` and ``leaks``: the items found in the text.
 
@@ -157,8 +126,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     for k in range(parts):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).toArrow()
         items = Items(rows.column("item_id").to_pylist(), rows.column("text"))
-        if len(items.seeds):
-            items.keep_rare(_documents_by_seed(docs, items))
         found.append(_leaks(items, least)(F.col("text").cast("string")))
     return docs.withColumn("leaks", F.array_sort(F.concat(*found)))
 

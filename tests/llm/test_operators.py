@@ -206,6 +206,19 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert not leaks[3] and not leaks[4] and not leaks[5]
 
 
+@pytest.mark.parametrize("length", [16, 30, 60])
+def test_benchmark_items_are_found_with_every_fifth_word_replaced(spark, length):
+    """Also where an exact copy stands in another document."""
+    item = [f"word{i}" for i in range(length)]
+    edited = [f"other{i}" if i % 5 == 4 else word for i, word in enumerate(item)]
+    rows = [(1, " ".join(["before", *edited, "after"])), (2, " ".join(item))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    for docs in (rows, rows[:1]):
+        found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark)
+        leaks = {r["doc_id"]: {x["item_id"]: x["score"] for x in r["leaks"]} for r in found.collect()}
+        assert list(leaks[1]) == [7] and 0.65 < leaks[1][7] < 0.8
+
+
 @pytest.mark.parametrize("factor, recall", [(1.0, 1.0), (0.7, 0.9)])
 def test_neighbours_match_brute_force(spark, factor, recall):
     rng = np.random.default_rng(1)
