@@ -29,6 +29,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style title noscript template iframe object svg textarea select option".split())
+# What can stand in a page's head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 # What an opening tag closes when it is still open.
 CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 SPACE = re.compile(r"\s+")
@@ -58,6 +60,8 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE and tag != "br":
             self.finish()
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             return
         if tag in CLOSES:
@@ -67,6 +71,10 @@ class Blocks(HTMLParser):
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._cut(len(self.open) - 1)
+
     def _close(self, tags: set[str]) -> None:
         """Closes the innermost open element of ``tags``, within its list or table."""
         for k in range(len(self.open) - 1, -1, -1):
@@ -91,6 +99,8 @@ class Blocks(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             if self.links:

@@ -253,6 +253,17 @@ def test_extraction_of_a_layout_it_was_not_trained_on():
     assert extraction.main_text("<p", field) == extraction.main_text("<nav><a href=x>a</a></nav>", field) == ""
 
 
+@pytest.mark.parametrize("begin", ["<body>", "<body class=home>\n", "", "<img src=x>", "<noscript><img src=x></noscript><body>"])
+def test_a_head_without_an_end_tag_hides_no_article(begin):
+    field = extraction.trained_field(100)
+    head = "<!doctype html><html><head><meta charset=utf-8>\n<title>no</title><style>p{}</style><script>var no</script>"
+    rest = "<article><h1>A heading</h1><p>First paragraph of it.<p>Second one, a little longer.</article>"
+    expected = "A heading\n\nFirst paragraph of it.\n\nSecond one, a little longer."
+    assert extraction.main_text(head + begin + rest, field) == expected
+    assert extraction.main_text(f"{head}</head>{begin}{rest}", field) == expected
+    assert [text for text, *_ in extraction.blocks(f"{head}Bare text<p>and more")] == ["Bare text", "and more"]
+
+
 def test_classifiers_on_held_out_documents(spark):
     """Bad texts shout; toxic ones hold two of four made-up insults."""
     rng, rows, labels = random.Random(4), [], []
