@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tokens import shares
 from tallyhouse.llm.words import Words, mix
 
 END = np.uint64(0)  # closes every text, and is the state in which the next one starts
@@ -160,11 +161,10 @@ def score_documents(docs: DataFrame, strength: float = 20.0) -> DataFrame:
     of its words without context; both count the end of the text as a token, as ``n_tokens``
     does. ``n_known`` tokens occur in the ``train_tokens`` of the training texts. A null
     text is empty; a null ``train`` means no. ``strength`` is how many observations the
-    words without context weigh against a state's own. Documents are dealt to as many
-    blocks as ``spark.sql.shuffle.partitions`` says; a block's texts are held by one task.
+    words without context weigh against a state's own. A block's texts are held by one
+    task, so the texts are summed first and the number of blocks follows their size.
     """
-    spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shares(docs)
     dealt = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("text").cast("string"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components, cut
-from tallyhouse.llm.tokens import gather, slices, small_batches
+from tallyhouse.llm.tokens import gather, shares, slices, small_batches
 from tallyhouse.llm.words import mix, shingle_sets
 
 CELL = 10_000  # sets searched together; of 500 shingles each they take 40 MB
@@ -164,13 +164,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     shingles and its own doc_id; a null doc_id names no component. Other columns of
     ``docs`` are not read.
     """
-    spark = docs.sparkSession
     small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     signed = cut(texts.mapInArrow(_signatures(words), "doc_id bigint, node bigint, n_shingles bigint"))
     classes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shares(texts)
     packed = texts.select("text").mapInArrow(
         _lowest_hashes(words, percent, buckets), "bucket bigint, keys binary, nodes binary, sizes binary"
     )

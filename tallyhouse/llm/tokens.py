@@ -23,6 +23,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallyhouse.llm.words import Words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+SHARE_BYTES = 16 << 20  # texts that one task holds with all arrays made of them
 
 
 def read_tokenizer(path: str) -> str:
@@ -115,6 +116,15 @@ def small_batches(docs: DataFrame) -> None:
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
 
 
+def shares(docs: DataFrame) -> int:
+    """How many parts the texts are dealt to: of ``SHARE_BYTES`` at most on average.
+
+    ``spark.sql.shuffle.partitions`` is the least, so that small inputs use all tasks.
+    """
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")).cast("bigint"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARE_BYTES))
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``most`` bytes (one row at least)."""
     lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)

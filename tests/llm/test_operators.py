@@ -124,6 +124,23 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, cell):
             assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), root(r["doc_id"]))
 
 
+def test_tasks_hold_no_more_text_when_the_corpus_grows(docs, monkeypatch):
+    size = sum(len((r["text"] or "").encode()) for r in docs.collect())
+    assert tokens.shares(docs) == 8 and tokens.shares(docs.limit(0)) == 8
+    scored = sorted(map(tuple, language_model.score_documents(docs.withColumn("train", F.lit(True))).collect()), key=str)
+    grouped = sorted(map(tuple, similar.similar_documents(docs).collect()), key=str)
+    monkeypatch.setattr(tokens, "SHARE_BYTES", size // 20)
+    assert tokens.shares(docs) in (20, 21)
+    dealt, request = [], language_model._request
+    monkeypatch.setattr(language_model, "_request", lambda blocks: dealt.append(blocks) or request(blocks))
+    lowest = similar._lowest_hashes
+    monkeypatch.setattr(similar, "_lowest_hashes", lambda *a: dealt.append(a[-1]) or lowest(*a))
+    again = sorted(map(tuple, language_model.score_documents(docs.withColumn("train", F.lit(True))).collect()), key=str)
+    assert [r[:5] for r in again] == [r[:5] for r in scored]
+    assert sorted(map(tuple, similar.similar_documents(docs).collect()), key=str) == grouped
+    assert len(dealt) == 2 and min(dealt) >= 20
+
+
 def test_corpus_scores_match_counts_by_hand(docs):
     marked = docs.withColumn("train", F.col("doc_id") % 3 != 0)
     rows, learnt, pairs = marked.collect(), Counter(), Counter()
