@@ -40,6 +40,7 @@ class Encoder:
         parts = json.loads(spec)
         split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         special = [regex.escape(token["content"]) for token in parts["added_tokens"]]
+        self.special_in_any_case = regex.compile("|".join(special) or "(?!)", regex.IGNORECASE)
         self.piece_or_gap = regex.compile(f"{split}| ")
         self.odd = regex.compile("|".join([r"[^\S ]", *special]))
         self.bytes_as_text = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -97,7 +98,16 @@ class Encoder:
         _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if not len(first):
             return np.zeros(0, np.uint32), found.rows * 0
-        ids, ends = gather(*self.words(found.texts(first)), which)
+        words = found.texts(first)
+        if self.special_in_any_case.search(" ".join(words)):
+            # Special tokens match only as written, so these words are told apart by case.
+            cased = [self.special_in_any_case.search(word) is not None for word in words]
+            at = np.flatnonzero(np.array(cased)[which])
+            written = found.texts(at)
+            place = {word: k for k, word in enumerate(dict.fromkeys(written), len(words))}
+            which[at] = [place[word] for word in written]
+            words += place
+        ids, ends = gather(*self.words(words), which)
         return ids, ends[found.rows]
 
 

@@ -168,6 +168,7 @@ def test_corpus_scores_match_counts_by_hand(docs):
 def test_encoding_word_by_word_is_encoding_whole_texts():
     encoder = tokens.Encoder(tokens.read_tokenizer(tokens.default_tokenizer()))
     texts = ["", None, "ΑΣ ΑΣ. x", "a <|endoftext|> c<|startoftext|>d", "é É ĠĠ", "I'll DON'T 12a ３", "z q\x1cw\x00", "　"]
+    texts += ["<|ENDOFTEXT|> <|endoftext|> x<|EndOfText|>", "X<|endoftext|> <|STARTOFTEXT|> <|startoftext|>"]
     texts += made_up_texts(20)
     ids, ends = encoder.texts(pa.array(texts))
     for text, begin, end in zip(texts, ends, ends[1:]):
