@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ from tallyhouse.plans import build, loading
 
 
 def run_data_tests(spark: SparkSession, logs: str) -> None:
-    results = build.run_data_tests(spark, logs)
+    results = build.run_data_tests(spark, logs, as_of=dt.datetime.now(dt.timezone.utc))
     results.show(truncate=False)
     build.require_passed(results)
 
