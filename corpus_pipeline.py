@@ -44,12 +44,17 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near copies, once.
 
-    Documents without an id cannot be told apart and stay.
+    Documents are told apart by id and text together, since ids can be missing or repeated.
+    One without an id is kept only where no copy of it has one.
     """
-    groups = similar.similar_documents(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    ids = docs.select(key.alias("row"), F.col("doc_id").alias("id")).dropDuplicates(["row"])
+    groups = similar.similar_documents(docs.select(key.alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").dropDuplicates(["row"])
+    order = F.struct(F.isnull("id"), "id", "row")
+    first = ids.join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    kept = docs.join(first, F.xxhash64(docs["doc_id"], docs["text"]) == first["row"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

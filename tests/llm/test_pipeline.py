@@ -40,3 +40,14 @@ def test_every_stage_keeps_clean_documents_and_their_columns(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {r["doc_id"] for r in pieces} == {*range(12), 22, 23, None} - {7}
     assert sum(r["start"] == 0 for r in pieces) == 14
+
+
+def test_one_of_each_group_is_kept_with_missing_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(5, a), (None, a.upper()), (3, a), (7, b), (7, a), (7, c), (None, d), (None, d.upper()), (None, d), (7, b)]
+    rows += [(8, None), (9, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, row string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(r["doc_id"], (r["text"] or "").lower()) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(3, a), (7, b), (7, c), (None, d), (8, ""), (9, "")], key=str)
