@@ -9,6 +9,7 @@ from tallyhouse.llm import (
     decontamination,
     extraction,
     language_model,
+    manifest,
     neighbours,
     packing,
     quality,
@@ -111,3 +112,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = extraction.extract_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def proved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the dataset's manifest, and whether its copy still fits it.
+
+    In the copy that is checked, a third of the texts have lost their capital letters.
+    """
+    docs = _table(spark, folder, "documents")
+    upper = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(changed, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    proved = manifest.prove_rows(docs, columns, key="doc_id", group="lang", found={"text": text})
+    siblings = F.replace(F.replace("proof", F.lit(manifest.OWN), F.lit("")), F.lit(manifest.UP), F.lit(""))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        F.col("found_root").alias("folded_root"),
+        (F.col("found_root") == F.col("root")).alias("verified"),
+    )
