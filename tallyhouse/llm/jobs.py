@@ -13,6 +13,7 @@ from tallyhouse.llm import (
     neighbours,
     packing,
     quality,
+    repeats,
     similar,
     tokens,
     toxicity,
@@ -135,3 +136,16 @@ def proved_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("found_root").alias("folded_root"),
         (F.col("found_root") == F.col("root")).alias("verified"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands elsewhere too, and a checksum of what is left."""
+    left = repeats.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return left.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

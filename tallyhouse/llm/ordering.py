@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.components import cut
 
 
-def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: list[str], kept: list[str] | None = None) -> DataFrame:
     """``rows`` with ``place`` (from 0, in ``order`` within the ``group``), ``size`` of the group, and ``part``.
 
     Rows are dealt to tasks by ranges of group and order, so a large group spans many; each
     task numbers its own, and the counts of the parts before are added. ``part`` tells which
     task's share a row is in. Nulls come first, and equal rows are told apart by where they
-    were read. The rows are written to the shared checkpoint folder once.
+    were read. The rows, or only their ``kept`` columns with the group, are written to the
+    shared checkpoint folder once.
     """
     keys = [F.col(name).asc_nulls_first() for name in (group, *order, "row read")]
     dealt = rows.withColumn("row read", F.monotonically_increasing_id()).repartitionByRange(*keys)
     dealt = cut(
         dealt.sortWithinPartitions(*keys)
-        .drop("row read")
+        .select(*([group, *kept] if kept else rows.columns))
         .withColumn("at", F.monotonically_increasing_id())
         .withColumn("part", F.spark_partition_id())
     )
