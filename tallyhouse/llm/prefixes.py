@@ -155,7 +155,7 @@ def _subtree_totals(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
         inside = rest.join(large, ["top", "top_depth"])
         centroid = F.min_by(F.struct(*KEY), "weight")
         centroids = inside.filter("2 * weight >= all").groupBy("top", "top_depth").agg(centroid.alias("c"))
-        centroids = centroids.select("top", "top_depth", F.col("c.conv_id").alias("c"), F.col("c.depth").alias("c_depth"))
+        centroids = cut(centroids.select("top", "top_depth", F.col("c.conv_id").alias("c"), F.col("c.depth").alias("c_depth")))
         inside = rest.join(centroids, ["top", "top_depth"], "left")
         deeper = F.col("depth") >= F.col("c_depth")
         # A deeper node is below the centroid if its conversation runs through that; a
@@ -175,7 +175,7 @@ def _subtree_totals(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
         inside = cut(inside)
         below = inside.filter("below").groupBy("top", "top_depth")
         below = below.agg(F.max("weight").alias("gone"), *(F.sum(x).alias(f"{x}_here") for x in VALUES))
-        inside = inside.join(below, ["top", "top_depth"], "left")
+        inside = inside.join(cut(below), ["top", "top_depth"], "left")
         is_centroid = F.col("below") & (F.col("depth") == F.col("c_depth"))
         on_path = F.col("above") | is_centroid
         inside = inside.withColumns(

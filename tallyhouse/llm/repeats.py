@@ -276,6 +276,7 @@ def _repeated_contexts(texts: DataFrame, runs: DataFrame, length: int) -> DataFr
     )
     open_ones = seen.groupBy("landmark").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
     open_ones = open_ones.filter("kinds > 1 and least = 1").select("landmark", (F.col("kinds") > CONTEXTS).alias("alone"))
+    open_ones = cut(open_ones)  # a join with a written table can split a frequent landmark
     asked = seen.join(open_ones, "landmark").select("one.*", "landmark", "context", "alone")
     wanted = asked.groupBy("id", "name").agg(
         F.collect_list(F.struct("start", "windows", "landmark", "context", "alone")).alias("wanted")
@@ -290,7 +291,7 @@ def _repeated_contexts(texts: DataFrame, runs: DataFrame, length: int) -> DataFr
 
     alone = sent.filter("window is not null").select("landmark", "context", "at", "window")
     equal = alone.groupBy("landmark", "window").agg(F.count("*").alias("times")).filter("times > 1")
-    alone = alone.join(equal, ["landmark", "window"]).select("landmark", "context", F.col("at").alias("first"), F.col("at").alias("last"))
+    alone = alone.join(cut(equal), ["landmark", "window"]).select("landmark", "context", F.col("at").alias("first"), F.col("at").alias("last"))
     return whole.unionByName(together).unionByName(alone)
 
 
@@ -313,7 +314,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(*(keys[name].alias(name) for name in keys), text.alias("text")).filter(F.octet_length("text") >= length)
     runs = cut(texts.mapInArrow(_find_contexts(length), RUNS))
     often = runs.groupBy("landmark").agg(F.count("*").alias("times")).filter("times > 1").select("landmark")
-    runs = cut(runs.join(often, "landmark"))
+    runs = cut(runs.join(cut(often), "landmark"))
     found = runs.join(_repeated_contexts(texts, runs, length), ["landmark", "context"])
     spans = found.groupBy(F.col("id").alias("of"), F.col("name").alias("named")).agg(
         F.collect_set(
