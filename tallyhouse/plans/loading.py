@@ -83,7 +83,7 @@ def bootstrap_snapshot(
                 [(name, heads[name], "bootstrap", f"snapshot-{name}-{stamp}-0", now)], specs.CHECKPOINT_SCHEMA
             ).coalesce(1).write.mode("append").parquet(log_checkpoints)
 
-    build.concurrently({name: (lambda n=name: land(n)) for name in sorted(heads)})
+    session.concurrently({name: (lambda n=name: land(n)) for name in sorted(heads)})
     landed = [
         read_log(spark, log_dir, specs.BY_NAME[name].table)
         .filter(F.col("batch_id").startswith(f"snapshot-{name}-{stamp}-"))

@@ -5,9 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Spark jobs submitted at once from the driver: small jobs overlap instead of
+# each leaving most task slots idle.
+CONCURRENT_JOBS = 8
+
 # Settings every job applies at run time. The session zone does not change any
 # result (local dates are computed zone-independently), but UTC keeps printed
 # timestamps readable as the instants they are.
@@ -74,7 +84,28 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as it takes it."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
+
+
 def free_dir(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run got from ``fresh_dir``, once nothing reads it any more."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    files, path = hadoop_path(spark, folder)
+    files.delete(path, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fails where ``target`` exists or the file system refuses."""
+    files, path = hadoop_path(spark, source)
+    _, to = hadoop_path(spark, target)
+    if files.exists(to) or not files.rename(path, to):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent driver-side actions (Spark jobs) at once; results by name."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

@@ -7,11 +7,12 @@ a typed NULL and nothing is ever inferred.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import specs
+from tallyhouse import session, specs
 
 
 def table_path(folder: str, table: str) -> str:
@@ -76,17 +77,46 @@ def apply_allowlist(df: DataFrame, entity: specs.Entity) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    files, name = session.hadoop_path(spark, path)
+    return files.exists(name)
 
 
-def bytes_under(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when absent), from the file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+class StagedRows:
+    """Typed, allowlisted rows written in full beside an entity's log, on their way into it.
+
+    They wait in a folder of their own that readers of the log skip. ``land`` moves their
+    files into the log, which it creates if missing; so no reader meets a half-written file,
+    a write that stops adds nothing, and an append looks only at its own files however long
+    the log has grown. ``parts`` is a column by which the rows can land in turn.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, entity: specs.Entity, parts: Column | None = None):
+        self.spark = rows.sparkSession
+        self.log = table_path(folder, entity.table)
+        self.waiting = os.path.join(self.log, f"_append-{uuid.uuid4().hex}")
+        typed = apply_allowlist(rows, entity)
+        if parts is None:
+            typed.write.parquet(self.waiting)
+        else:
+            typed.withColumn("_part", parts).write.partitionBy("_part").parquet(self.waiting)
+
+    def land(self, part: str | int | None = None) -> int:
+        """Moves the rows, or those of one part, into the log; returns the bytes it gained."""
+        folder = self.waiting if part is None else os.path.join(self.waiting, f"_part={part}")
+        files, path = session.hadoop_path(self.spark, folder)
+        landed = 0
+        for file in files.listStatus(path):
+            name = file.getPath().getName()
+            if file.isFile() and not name.startswith(("_", ".")):
+                # A task's files of several parts share a name.
+                to = name if part is None else f"{part}-{name}"
+                session.move(self.spark, os.path.join(folder, name), os.path.join(self.log, to))
+                landed += int(file.getLen())
+        return landed
+
+    def free(self) -> None:
+        """Deletes the folder the rows waited in, with what has not landed."""
+        session.free_dir(self.spark, self.waiting)
 
 
 def append_change_log(rows: DataFrame, folder: str, entity: specs.Entity) -> int:
@@ -94,8 +124,7 @@ def append_change_log(rows: DataFrame, folder: str, entity: specs.Entity) -> int
 
     The log is only ever appended to. Returns the bytes the append added.
     """
-    spark = rows.sparkSession
-    path = table_path(folder, entity.table)
-    before = bytes_under(spark, path)
-    apply_allowlist(rows, entity).write.mode("append").parquet(path)
-    return bytes_under(spark, path) - before
+    staged = StagedRows(rows, folder, entity)
+    written = staged.land()
+    staged.free()
+    return written

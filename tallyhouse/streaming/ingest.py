@@ -1,25 +1,24 @@
 """Incremental landing of the change feed into the append-only change logs.
 
-Fetched Atom pages arrive as files of a Parquet table; a Structured Streaming
-query reads them (``availableNow``, bounded by ``maxFilesPerTrigger``) and each
-micro-batch:
-
-1. parses its pages on the executors and keeps, per entity, the entries above the
-   entity's checkpoint as it stood when the run started, each token once (a page
-   fetched twice, or a page whose entries an earlier micro-batch of the same run
-   already landed, adds nothing);
-2. takes the new changes in chunks, each of at most ``pages_per_batch`` fetched pages
-   and so of at most 5,000 changes. A chunk's typed rows are appended to the logs first;
-   one checkpoint row per entity, at the chunk's highest token, and one ledger row per
-   append follow before the next chunk begins.
-
-A stop between rows and checkpoint leaves rows without one: the next run lands them again,
-and version resolution removes the copies. Pages need not come in the order of their
-tokens, so the highest checkpoint does not tell what has landed. A run therefore saves the
-positions it starts from beside the stream's offsets, and a run that follows an unfinished
-one goes on from the same positions. After the query ends, every entity that landed
-nothing gets an ``idle`` checkpoint at its unchanged token, so a quiet run still leaves a
-heartbeat.
+Fetched Atom pages arrive as files of a Parquet table, which a Structured Streaming
+query reads (``availableNow``, bounded by ``maxFilesPerTrigger``):
+
+1. The stream parses the pages on the executors and keeps the entries above the entity's
+   checkpoint as it stood when the run started. Its state remembers every (entity, token)
+   that it let through, so a change that comes again, in a page fetched twice or in a later
+   run, adds nothing, and no log has to be read.
+2. Each micro-batch is written once per entity, beside the logs, and then lands in chunks of
+   at most ``pages_per_batch`` fetched pages and so of at most 5,000 changes. A chunk's
+   files move into the logs first; one checkpoint row per entity, at the chunk's highest
+   token, and one ledger row per log follow before the next chunk begins.
+
+A stop between rows and checkpoint leaves rows without one: the stream repeats the
+micro-batch, lands them again, and version resolution removes the copies. Pages need not
+come in the order of their tokens, so the highest checkpoint does not tell what has landed.
+A run therefore saves the positions it starts from beside the stream's offsets, and a run
+that follows an unfinished one goes on from the same positions. After the query ends, every
+entity that landed nothing gets an ``idle`` checkpoint at its unchanged token, so a quiet run
+still leaves a heartbeat.
 """
 
 from __future__ import annotations
@@ -27,12 +26,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse import session, specs
 from tallyhouse.sources import feed
-from tallyhouse.sources.logs import append_change_log, path_exists, table_path
+from tallyhouse.sources.logs import StagedRows, path_exists, table_path
 
 # Pages hold at most 250 changes, so a checkpoint follows at most 5,000 changes.
 PAGES_PER_BATCH = 20
@@ -65,64 +65,39 @@ def preflight(spark: SparkSession, log_dir: str) -> dict[str, int]:
     return positions
 
 
+def new_changes(pages: DataFrame, positions: dict[str, int]) -> DataFrame:
+    """The entries of a stream of pages that are above ``positions``, each (entity, token) once.
+
+    An entry of an entity without a position fails the stream instead of landing silently.
+    The state holds two short values for each change that ever landed.
+    """
+    starts = F.create_map(*[F.lit(x) for e in specs.ENTITIES if e.name in positions for x in (e.name.lower(), positions[e.name])])
+    names = F.create_map(*[F.lit(x) for e in specs.ENTITIES for x in (e.name.lower(), e.name)])
+    parsed = feed.parse_feed_pages(pages)
+    start = F.try_element_at(starts, F.lower("entity"))
+    unknown = F.raise_error(F.concat(F.lit("feed entity never bootstrapped: "), F.col("entity")))
+    above = F.when(start.isNull(), unknown.cast("boolean")).otherwise(F.col("resume_token") > start)
+    named = parsed.filter(above).withColumn("_entity", F.element_at(names, F.lower("entity")))
+    return named.dropDuplicates(["_entity", "resume_token"])
+
+
 class FeedBatchWriter:
-    """The ``foreachBatch`` body: land one micro-batch of pages, rows before checkpoints."""
+    """The ``foreachBatch`` body: land one micro-batch of new changes, rows before checkpoints."""
 
     def __init__(
         self,
         spark: SparkSession,
         log_dir: str,
-        positions: dict[str, int],
         run_stamp: str,
         pages_per_batch: int = PAGES_PER_BATCH,
     ):
         self.spark = spark
         self.log_dir = log_dir
-        self.positions = positions
         self.run_stamp = run_stamp
         self.pages_per_batch = pages_per_batch
         self.landed: set[str] = set()
 
-    def _start_tokens(self) -> DataFrame:
-        rows = [(e.name.lower(), e.name, self.positions.get(e.name)) for e in specs.ENTITIES]
-        return self.spark.createDataFrame(rows, "_key string, _entity string, _start bigint")
-
-    def _already_landed(self) -> DataFrame:
-        """(entity, token) of feed rows this run's earlier micro-batches appended.
-
-        Only tokens above the run-start checkpoint are read (a pushed Parquet filter).
-        Rows an earlier, crashed run left above the checkpoint do not count: they are
-        landed again, so the checkpoint moves past them, and version resolution
-        removes the copies.
-        """
-        frames = []
-        for entity in specs.ENTITIES:
-            if entity.name not in self.positions:
-                continue
-            log = self.spark.read.schema(entity.schema).parquet(table_path(self.log_dir, entity.table))
-            frames.append(
-                log.filter(
-                    (F.col("resume_token") > self.positions[entity.name])
-                    & F.col("batch_id").startswith(f"feed-{entity.name}-{self.run_stamp}-")
-                ).select(F.lit(entity.name).alias("_entity"), "resume_token")
-            )
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df)
-        return out
-
-    def __call__(self, pages: DataFrame, micro_batch: int) -> None:
-        parsed = feed.distinct_entries(feed.parse_feed_pages(pages))
-        starts = self._start_tokens()
-        known = parsed.join(F.broadcast(starts), F.lower("entity") == F.col("_key"), "left")
-        # An entity without a checkpoint fails the batch instead of landing silently.
-        above = F.when(
-            F.col("_start").isNull(),
-            F.raise_error(
-                F.concat(F.lit("feed entity never bootstrapped: "), F.col("entity"))
-            ).cast("boolean"),
-        ).otherwise(F.col("resume_token") > F.col("_start"))
-        fresh = known.filter(above).join(self._already_landed(), ["_entity", "resume_token"], "left_anti")
+    def __call__(self, changes: DataFrame, micro_batch: int) -> None:
         # A chunk is a run of at most ``pages_per_batch`` fetched pages, so at most
         # that many times 250 changes; numbering needs no window over the entity.
         chunk = F.floor(F.col("fetch_id") / F.lit(self.pages_per_batch))
@@ -130,39 +105,50 @@ class FeedBatchWriter:
             "-", F.lit("feed"), F.col("_entity"), F.lit(self.run_stamp),
             F.lit(str(micro_batch)), chunk.cast("string"),
         )
-        # Written once to the shared scratch folder: the batch then no longer depends
-        # on the logs it appends to, and a lost executor recomputes from these files.
+        # Written once to the shared scratch folder, an entity at a time: the pages are
+        # parsed once, and a lost executor recomputes from these files.
         scratch = session.fresh_dir(self.spark, f"feed-batch-{self.run_stamp}-{micro_batch}")
-        fresh.withColumn("_batch_id", batch_id).withColumn("_chunk", chunk).write.parquet(scratch)
-        self._land(self.spark.read.parquet(scratch))
-
-    def _land(self, staged: DataFrame) -> None:
-        """Lands the staged changes chunk by chunk, in the order of their pages."""
-        found = staged.groupBy("_chunk").agg(F.collect_set("_entity").alias("entities"))
-        for chunk, entities in sorted((r["_chunk"], sorted(r["entities"])) for r in found.collect()):
-            self._land_chunk(staged.filter(F.col("_chunk") == chunk), entities)
-
-    def _land_chunk(self, staged: DataFrame, entities: list[str]) -> None:
+        dealt = changes.withColumn("_batch_id", batch_id).withColumn("_chunk", chunk)
+        dealt.write.partitionBy("_entity").parquet(scratch)
+        try:
+            self._land(self.spark.read.schema(dealt.schema).parquet(scratch))
+        finally:
+            session.free_dir(self.spark, scratch)
+
+    def _land(self, changes: DataFrame) -> None:
+        """Writes every entity's rows beside its log, then lands them chunk by chunk."""
+        found = changes.groupBy("_chunk", "_entity", "_batch_id").agg(F.max("resume_token").alias("token")).collect()
         loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
-        ledger = []
-        for name in entities:
+
+        def stage(name: str) -> StagedRows:
             entity = specs.BY_NAME[name]
-            mine = staged.filter(F.col("_entity") == name)
+            mine = changes.filter(F.col("_entity") == name)
             rows = feed.land_feed_rows(mine, entity, F.col("_batch_id"), loaded_at)
-            written = append_change_log(rows, self.log_dir, entity)
-            ledger.append((dt.datetime.now(dt.timezone.utc), "feed", entity.table, written))
-            self.landed.add(name)
-        checkpoints = staged.groupBy("_entity", "_batch_id").agg(F.max("resume_token").alias("resume_token"))
-        checkpoints.select(
-            F.col("_entity").alias("entity"),
-            "resume_token",
-            F.lit("feed").alias("mode"),
-            F.col("_batch_id").alias("batch_id"),
-            F.lit(dt.datetime.now(dt.timezone.utc)).alias("recorded_at"),
-        ).write.mode("append").parquet(table_path(self.log_dir, "checkpoints"))
-        self.spark.createDataFrame(ledger, specs.LEDGER_SCHEMA).write.mode("append").parquet(
-            table_path(self.log_dir, "storage_ledger")
-        )
+            return StagedRows(rows, self.log_dir, entity, parts=F.substring_index("batch_id", "-", -1))
+
+        staged = session.concurrently({name: (lambda n=name: stage(n)) for name in {r["_entity"] for r in found}})
+        try:
+            for chunk in sorted({r["_chunk"] for r in found}):
+                self._land_chunk(staged, [r for r in found if r["_chunk"] == chunk])
+        finally:
+            for rows in staged.values():
+                rows.free()
+
+    def _land_chunk(self, staged: dict[str, StagedRows], tokens: list[Row]) -> None:
+        """Moves one chunk's rows into the logs, then records its checkpoints and bytes."""
+        ledger = []
+        for row in tokens:
+            written = staged[row["_entity"]].land(row["_chunk"])
+            table = specs.BY_NAME[row["_entity"]].table
+            ledger.append((dt.datetime.now(dt.timezone.utc), "feed", table, written))
+            self.landed.add(row["_entity"])
+        now = dt.datetime.now(dt.timezone.utc)
+        checkpoints = [(r["_entity"], r["token"], "feed", r["_batch_id"], now) for r in tokens]
+        self._append(checkpoints, specs.CHECKPOINT_SCHEMA, "checkpoints")
+        self._append(ledger, specs.LEDGER_SCHEMA, "storage_ledger")
+
+    def _append(self, rows: list[tuple], schema: T.StructType, table: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(self.log_dir, table))
 
 
 RUNS_SCHEMA = "stamp string, finished boolean, positions map<string,bigint>"
@@ -203,14 +189,14 @@ def ingest_feed_changes(
     positions = start_positions(spark, log_dir, current)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     _record_run(spark, log_dir, stamp, False, positions)
-    writer = FeedBatchWriter(spark, log_dir, positions, stamp, pages_per_batch)
+    writer = FeedBatchWriter(spark, log_dir, stamp, pages_per_batch)
     pages = (
         spark.readStream.schema(specs.FEED_PAGE_SCHEMA)
         .option("maxFilesPerTrigger", pages_per_trigger)
         .parquet(pages_dir)
     )
     query = (
-        pages.writeStream.foreachBatch(writer)
+        new_changes(pages, positions).writeStream.foreachBatch(writer)
         .option("checkpointLocation", os.path.join(log_dir, "_feed_stream"))
         .trigger(availableNow=True)
         .start()

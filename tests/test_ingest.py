@@ -76,11 +76,11 @@ def test_restart_lands_pages_below_the_last_checkpoint(spark, scratch_dir, monke
     land = ingest.FeedBatchWriter._land_chunk
     chunks = []
 
-    def stop_at_the_second(self, staged, entities):
-        chunks.append(entities)
+    def stop_at_the_second(self, staged, tokens):
+        chunks.append(tokens)
         if len(chunks) == 2:
             raise RuntimeError("stopped")
-        land(self, staged, entities)
+        land(self, staged, tokens)
 
     monkeypatch.setattr(ingest.FeedBatchWriter, "_land_chunk", stop_at_the_second)
     with pytest.raises(Exception, match="stopped"):
@@ -101,10 +101,10 @@ def test_each_chunk_is_checkpointed_before_the_next(spark, scratch_dir, monkeypa
     write_pages(spark, pages, [page(entry(11, PERSON, id_="p1")), page(entry(12, PERSON, id_="p2"))])
     land = ingest.FeedBatchWriter._land_chunk
 
-    def stop_after_the_first(self, staged, entities):
+    def stop_after_the_first(self, staged, tokens):
         if self.landed:
             raise RuntimeError("stopped")
-        land(self, staged, entities)
+        land(self, staged, tokens)
 
     monkeypatch.setattr(ingest.FeedBatchWriter, "_land_chunk", stop_after_the_first)
     with pytest.raises(Exception, match="stopped"):
