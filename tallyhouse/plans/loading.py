@@ -171,7 +171,9 @@ def daily_refresh(
             return ingest.landed_rows(spark, log_dir, stamp)
 
         def publish() -> DataFrame:
-            models = build.resolved_models(spark, log_dir, as_of=as_of.date())
+            models = build.resolved_models(
+                spark, log_dir, lambda m: build.whole_warehouse(m) + build.tested_tables(m), as_of=as_of.date()
+            )
             built["models"] = scratch.enter_context(models)
             rows, built["marts"] = build.publish_warehouse(spark, built["models"])
             return rows
