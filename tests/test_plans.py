@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import jobs
+from tallyhouse.plans import build, jobs, quality
 from tallyhouse.plans.models import CORE, MARTS, REPORT, STAGING, Models, Report
 from tallyhouse.plans.quality import DATA_TESTS
 from tallyhouse.sources.logs import read_checkpoints
@@ -80,3 +80,11 @@ def test_agreement_reads_the_votes_once_without_a_self_join(spark, data_root):
     plan = physical(planned(spark, os.path.join(data_root, "sf0.001"), "mart_party_agreement"))
     assert plan.count("stemming_changes.parquet") == 1
     assert "SortMergeJoin" not in plan and "Generate inline" in plan
+
+
+def test_a_check_writes_only_the_columns_that_it_reads(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    needed = build.columns_needed(Models.from_folder(spark, folder), folder, lambda m: [quality.check_unique(m)])
+    assert needed["stg_parties"] == ["party_id"] and needed["stg_agenda_items"] == ["agenda_item_id", "sitting_id"]
+    assert needed["fct_party_vote"] == ["decided_on", "party_id", "vote_id"]
+    assert not {"decision_text", "remark"} & set(needed["stg_decisions"])

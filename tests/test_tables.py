@@ -6,11 +6,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import specs
+from tallyhouse import session, specs
 from tallyhouse.plans import changelog, core, report
-from tallyhouse.sources import tables
+from tallyhouse.sources import logs, tables
 from tallyhouse.sources.logs import read_logs
 
 
@@ -54,10 +55,45 @@ def test_a_party_without_name_keeps_its_row(spark):
 
 
 def test_the_sample_is_of_a_day_with_votes_and_has_whole_lines(spark, data_root, scratch_dir):
-    logs = read_logs(spark, os.path.join(data_root, "sf0.001"))
-    rows = changelog.extract_day_slice(logs, None, scratch_dir + "/sample")
+    change_logs = read_logs(spark, os.path.join(data_root, "sf0.001"))
+    rows = changelog.extract_day_slice(change_logs, None, scratch_dir + "/sample")
     found = {r["log"] for r in rows.select("log").distinct().collect()}
     assert {"activiteit_changes", "besluit_changes", "stemming_changes"} <= found
     for table in ("persoon_changes", "stemming_changes"):
         lines = spark.read.text(f"{scratch_dir}/sample/{table}").limit(50).collect()
         assert lines and all(list(json.loads(r[0])) == specs.BY_TABLE[table].schema.names for r in lines)
+
+
+def test_a_stop_during_the_exchange_brings_the_earlier_table_back(spark, monkeypatch):
+    tables.publish(spark, spark.range(3), "marts", "exchanged")
+    move, moves = session.move, []
+
+    def stop_at_the_second(spark, source, target):
+        moves.append(source)
+        if len(moves) == 2:
+            raise RuntimeError("stopped")
+        move(spark, source, target)
+
+    monkeypatch.setattr(session, "move", stop_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        tables.publish(spark, spark.range(5), "marts", "exchanged")
+    monkeypatch.setattr(session, "move", move)
+    assert tables.read_table(spark, "marts", "exchanged").count() == 3
+    assert tables.publish(spark, spark.range(4), "marts", "exchanged").count() == 4
+
+
+def test_an_append_lands_whole_files_or_nothing(spark, scratch_dir):
+    party = specs.BY_NAME["Fractie"]
+    rows = spark.range(3).select(F.col("id").cast("string").alias("id"))
+    written = logs.append_change_log(rows, scratch_dir, party)
+    path = logs.table_path(scratch_dir, party.table)
+    assert written == sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    broken = rows.withColumn("afkorting", F.when(F.col("id") == "2", F.raise_error(F.lit("broken"))))
+    with pytest.raises(Exception, match="broken"):
+        logs.append_change_log(broken, scratch_dir, party)
+    assert logs.read_log(spark, scratch_dir, party.table).count() == 3
+    staged = logs.StagedRows(rows, scratch_dir, party, parts=F.col("id"))
+    assert logs.read_log(spark, scratch_dir, party.table).count() == 3
+    assert staged.land("1") > 0
+    staged.free()
+    assert sorted(r["id"] for r in logs.read_log(spark, scratch_dir, party.table).collect()) == ["0", "1", "1", "2"]
