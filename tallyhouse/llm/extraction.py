@@ -91,6 +91,8 @@ class Blocks(HTMLParser):
         del self.open[k:]
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "br":  # of <br/>
+            return None
         if tag not in INLINE:
             self.finish()
         for k in range(len(self.open) - 1, -1, -1):
@@ -191,7 +193,7 @@ class Field:
         return np.array(out[::-1], bool)
 
 
-def trained_field(pages: int = 400) -> Field:
+def trained_field(pages: int = 800) -> Field:
     """The field learnt from ``pages`` labelled pages."""
     read = [blocks(page) for page in labelled_pages(pages)]
     labels = [np.array([text.startswith("¶") for text, *_ in page]).astype(int) for page in read]
@@ -213,7 +215,9 @@ def main_text(html: str | None, field: Field) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """All rows and columns of ``pages`` and ``text``, the main text of their ``html``.
 
-    A null or empty page has an empty text. ``text`` replaces a column of that name.
+    A null or empty page has an empty text, and a table without rows gives none. Pages are
+    read one by one and whole, so a task holds the longest one; repeated rows have the same
+    text. ``text`` replaces a column of that name.
     """
     field = trained_field()
 

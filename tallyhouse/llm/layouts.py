@@ -11,8 +11,15 @@ import random
 
 SYLLABLES = "ba ce di fo gu la me ni ro su ta ve zi no ra li con ter men".split()
 
-# Ways to hold the article: opening and closing markup.
+# Ways to hold the article: opening and closing markup. {r}: a name that says nothing.
 ARTICLES = [
+    ("", ""),
+    ("<div>", "</div>"),
+    ("<div>", "</div>"),
+    ("<div><div>", "</div></div>"),
+    ("<section>", "</section>"),
+    ("<div class='{r}'>", "</div>"),
+    ("<div id='{r}'><div class='{r}'>", "</div></div>"),
     ("<article>", "</article>"),
     ("<main><article class='post'>", "</article></main>"),
     ("<main>", "</main>"),
@@ -24,8 +31,18 @@ ARTICLES = [
     ("<table><tr><td class='body'>", "</td></tr></table>"),
 ]
 
-# Parts that are not the article. {w}: a few words; {s}: sentences; {l}: links in a list.
+# Names of boxes that stand around or in an article and do not belong to it.
+BOXES = (
+    "ad ads advert advertisement banner promo promotion sponsor sponsored widget teaser popup modal overlay "
+    "cookie consent notice alert subscribe newsletter signup social share related recommended pager toolbar"
+).split()
+
+# Parts that are not the article. {w}: a few words; {s}: sentences; {l}: links in a list; {b}: a box's name.
 BEFORE = [
+    "<div class='{b}'>{s}</div>",
+    "<div class='{b}'><p>{s}</p></div>",
+    "<div class='{r}'><ul>{l}</ul></div>",
+    "<div>{a} {a} {a}</div>",
     "<nav><ul>{l}</ul></nav>",
     "<nav>{a} | {a} | {a}</nav>",
     "<header><h1>{w}</h1><p>{s}</p></header>",
@@ -39,6 +56,10 @@ BEFORE = [
     "<div class='notice'>{s}</div>",
 ]
 AFTER = [
+    "<div class='{b}'>{s}</div>",
+    "<div class='{b}'><h3>{w}</h3><p>{s}</p></div>",
+    "<div class='{r}'><ul>{l}</ul></div>",
+    "<ul>{l}</ul>",
     "<footer>&copy; {w} &middot; {s}</footer>",
     "<footer><p>{s}</p><ul>{l}</ul></footer>",
     "<div id='footer' class='copyright'><p>{s}</p></div>",
@@ -52,6 +73,8 @@ AFTER = [
     "<div class='share social'>{a} {a} {a}</div>",
 ]
 INSIDE = [
+    "<div class='{b}'>{s}</div>",
+    "<div class='{b}'><p>{s}</p></div>",
     "<div class='ad'>{s}</div>",
     "<aside>{s}</aside>",
     "<form><p>{s}</p><button>{w}</button></form>",
@@ -76,6 +99,8 @@ class Writer:
         link = "<a href='/{0}'>{0}</a>"
         while "{" in template:
             for name, text in (
+                ("{r}", self.words(1, 1)),
+                ("{b}", self.rng.choice(BOXES)),
                 ("{w}", self.words(1, 4)),
                 ("{s}", self.sentences() if self.rng.random() < 0.8 else self.words(1, 25)),
                 ("{a}", link.format(self.words(1, 2))),
@@ -86,19 +111,23 @@ class Writer:
 
     def article(self) -> list[str]:
         """The article's blocks, each marked with a leading ``¶``."""
-        blocks = [f"<{tag}>¶{self.words(1, 12)}</{tag}>" for tag in [self.rng.choice(["h1", "h1", "h2"])]]
+        tag = self.rng.choice(["h1", "h1", "h2"])
+        title = f"<{tag}>¶{self.words(1, 12)}</{tag}>"
+        blocks = [f"<header>{title}</header>" if self.rng.random() < 0.2 else title]
+        divs = self.rng.random() < 0.15  # some pages hold every paragraph in a div
         for _ in range(self.rng.randint(1, 9)):
             text = self.rng.choice([self.sentences(), self.sentences(), self.words(1, 40), self.words(1, 6).upper()])
             if self.rng.random() < 0.15:
                 text += f" <a href='/x'>{self.words(1, 3)}</a> {self.words(1, 8)}."
             wrap = self.rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<pre>{}</pre>"])
-            blocks.append(wrap.format("¶" + text))
+            blocks.append(("<div>{}</div>" if divs else wrap).format("¶" + text))
         if self.rng.random() < 0.25:
             blocks.insert(self.rng.randint(1, len(blocks)), self.part(self.rng.choice(INSIDE)))
         return blocks
 
     def page(self) -> str:
         opening, closing = self.rng.choice(ARTICLES)
+        opening = self.part(opening)
         before = self.rng.sample(BEFORE, self.rng.randint(0, 4))
         after = self.rng.sample(AFTER, self.rng.randint(0, 4))
         parts = [*map(self.part, before), opening, *self.article(), closing, *map(self.part, after)]
