@@ -1,9 +1,12 @@
 """Copies of benchmark items in documents, exact, edited or paraphrased in part.
 
-Every run of ``SEED`` words of an item is a seed. Where a document has one, its words
-around that place are aligned with the item by the Smith-Waterman recurrence, which allows
-for changed, added and missing words. Case and punctuation do not count. A copy without
-``SEED`` successive words of the item left is not found.
+Every run of ``SEED`` words of an item is a seed; a shorter item is its own. Where a document
+has one, its words around that place are aligned with the item by the Smith-Waterman
+recurrence, which allows for changed, added and missing words. Rare seeds nearly always
+stand in a copy. Common ones stand anywhere, so a place is aligned only if enough of the
+item's words are around it to reach the score that counts; that loses no copy. Case and
+punctuation do not count. A copy without ``SEED`` successive words of the item left is not
+found.
 """
 
 from __future__ import annotations
@@ -20,26 +23,27 @@ from tallyhouse.llm.words import Words, mix
 
 SEED = 3
 MATCH, MISS = 2, -1  # points for an equal word, and for a changed, added or missing one
-BENCHMARK_BYTES = 32 << 20  # item texts sent to the tasks at once; more are taken in turn
+BENCHMARK_BYTES = 32 << 20  # item texts that are sent and looked up together
 AT_ONCE = 4_000_000  # cells of the alignments worked out together
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    count = max(0, len(words) - SEED + 1)
+def _seeds(words: np.ndarray, length: int = SEED) -> np.ndarray:
+    count = max(0, len(words) - length + 1)
     rolled = np.zeros(count, np.uint64)
-    for k in range(SEED):
+    for k in range(length):
         rolled = mix(rolled * np.uint64(3) + words[k : k + count])
     return rolled
 
 
 class Items:
-    """The benchmark items' words and seeds. Shorter items are one seed's length at least."""
+    """The benchmark items' words and seeds, and the ``lengths`` that seeds have."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: pa.Array, texts: pa.Array):
         found = Words(texts, split_marks=True)
-        self.ids = np.array(ids, np.int64)
+        self.ids = ids
         self.words = [found.hashes[a:b] for a, b in zip(found.rows, found.rows[1:])]
-        seeds = [_seeds(words) for words in self.words]
+        self.lengths = sorted({min(SEED, len(words)) for words in self.words} - {0})
+        seeds = [_seeds(words, min(SEED, len(words))) if len(words) else words for words in self.words]
         self.seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
         self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(s)) for s in seeds)])
@@ -75,10 +79,13 @@ def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def matches(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, item and score of every pair that aligns well enough, in order of texts."""
     found = Words(texts, split_marks=True)
-    at, seed = items.find(_seeds(found.hashes))
-    text = np.searchsorted(found.rows, at, "right") - 1
-    inside = at + SEED <= found.rows[text + 1]
-    at, seed, text = at[inside], seed[inside], text[inside]
+    hits = [np.zeros((3, 0), np.int64)]
+    for length in items.lengths:
+        at, seed = items.find(_seeds(found.hashes, length))
+        text = np.searchsorted(found.rows, at, "right") - 1
+        inside = at + length <= found.rows[text + 1]
+        hits.append(np.stack([at, seed, text])[:, inside])
+    at, seed, text = np.concatenate(hits, axis=1)
     last = np.append(items.first[1:], len(items.seeds))
     times = (last - items.first)[seed]
     use = np.repeat(items.first[seed], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -97,6 +104,9 @@ def matches(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, np
             outside = (index < found.rows[part[:, 0]][:, None]) | (index >= found.rows[part[:, 0] + 1][:, None])
             windows = found.hashes[np.clip(index, 0, len(found.hashes) - 1)]
             windows[outside] = 0
+            # No alignment matches more words than stand in the window.
+            enough = np.isin(windows, words).sum(axis=1) >= least * len(words)
+            part, windows = part[enough], windows[enough]
             score = align(words, windows)
             good = score >= least
             out.append((part[good, 0], np.full(good.sum(), i), score[good]))
@@ -114,9 +124,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     """All rows and columns of ``docs`` and ``leaks``: the items found in the text.
 
     ``leaks`` is an array of (item_id, score), by item; a score of 1 is a whole copy, and
-    ``least`` is the lowest that counts. ``benchmark`` has item_id and text; an item of fewer
-    than three words cannot be found. A null text is empty. What the driver and the tasks
-    hold is one part of the benchmark of at most ``BENCHMARK_BYTES``.
+    ``least`` is the lowest that counts. ``benchmark`` has item_id and text; an item without
+    an item_id is found too, and named by a null. A null text is empty, and an item without
+    words is never found. The benchmark is sent to the tasks in parts of at most
+    ``BENCHMARK_BYTES``, so each worker has to hold it; the documents may be of any number.
     """
     small_batches(docs)
     benchmark = benchmark.filter("text is not null").select("item_id", F.col("text").cast("string"))
@@ -125,7 +136,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     found = []
     for k in range(parts):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).toArrow()
-        items = Items(rows.column("item_id").to_pylist(), rows.column("text"))
+        items = Items(rows.column("item_id").combine_chunks().cast(pa.int64()), rows.column("text"))
         found.append(_leaks(items, least)(F.col("text").cast("string")))
     return docs.withColumn("leaks", F.array_sort(F.concat(*found)))
 
@@ -139,7 +150,7 @@ def _leaks(items: Items, least: float):
             parts = [pa.array([], pa.list_(kind))]
             for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
                 text, item, score = matches(part.column("text"), items, least)
-                pairs = pa.StructArray.from_arrays([pa.array(items.ids[item]), pa.array(score)], fields=list(kind))
+                pairs = pa.StructArray.from_arrays([items.ids.take(pa.array(item)), pa.array(score)], fields=list(kind))
                 ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 parts.append(pa.ListArray.from_arrays(pa.array(ends), pairs))
             yield pa.concat_arrays(parts)

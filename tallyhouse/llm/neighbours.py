@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SHARD = 50_000  # vectors in one tree
 QUERIES = 20_000  # queries that search a tree together
 LEAF = 256
+LOPSIDED = 16  # a half with a smaller share of the vectors than one in so many isn't split off
 DIGITS = 12  # cosines that agree to so many decimals are ties
 
 
@@ -34,7 +35,9 @@ class Node:
 
 
 def build(unit: np.ndarray, rows: np.ndarray) -> Node:
-    """The tree over ``unit[rows]``; equal vectors that cannot be parted share a leaf."""
+    """The tree over ``unit[rows]``. Vectors that a sphere hardly parts, such as equal or
+    equally distant ones, share a leaf however many they are, which bounds the tree's depth.
+    """
     if len(rows) <= LEAF:
         return Node(rows)
     center = unit[rows[len(rows) // 2]]
@@ -43,7 +46,7 @@ def build(unit: np.ndarray, rows: np.ndarray) -> Node:
     near = distance <= radius
     if near.all():
         near = distance < radius
-    if not near.any():
+    if min(near.sum(), (~near).sum()) < len(rows) / LOPSIDED:
         return Node(rows)
     return Node(rows, center, radius, build(unit, rows[near]), build(unit, rows[~near]))
 
@@ -98,11 +101,20 @@ def _search(k: int, factor: float):
 
         def matrix(table: pa.Table) -> np.ndarray:
             flat = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return flat.astype(np.float64).reshape(len(table), -1)
+            return flat.astype(np.float64, copy=True).reshape(len(table), -1)
+
+        def lengths_of(vectors: np.ndarray) -> np.ndarray:
+            """The vectors' lengths; those whose squares leave the range of numbers are scaled first."""
+            with np.errstate(over="ignore", under="ignore"):
+                lengths = np.linalg.norm(vectors, axis=1)
+                odd = ~((lengths > 1e-150) & (lengths < 1e150))
+                vectors[odd] /= np.abs(vectors[odd]).max(axis=1, keepdims=True)
+                lengths[odd] = np.linalg.norm(vectors[odd], axis=1)
+            return lengths
 
         points = points.sort_by("vec_id")
         vectors, asked = matrix(points), matrix(queries)
-        sizes, lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(asked, axis=1)
+        sizes, lengths = lengths_of(vectors), lengths_of(asked)
         unit = vectors / sizes[:, None]
         ids, own = points.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
         search = Search(unit, ids, asked / lengths[:, None], own, k, factor)
@@ -128,6 +140,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, factor: float = 1.
     never finds rows of its own id; ties go to the smaller vec_id; rows with a null id or a
     vector that is not ``usable`` take no part, and only vectors of one length compare. Of
     repeated query ids the smallest vector asks. Every block of queries meets every shard once.
+    Without vectors or queries there are no rows.
     """
     rows = vectors.filter(F.col("vec_id").isNotNull() & usable("embedding")).select(
         F.col("vec_id").cast("bigint"),
