@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import session, specs
-from tallyhouse.plans import analysis, build, changelog, loading, quality
+from tallyhouse.plans import analysis, audit, build, changelog, loading, quality
 from tallyhouse.plans.models import Models, Report
 from tallyhouse.sources import feed, snapshot, tables
 from tallyhouse.sources.logs import (
@@ -394,3 +394,32 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
         f"{table_path(folder, 'feed_pages')}*",
         session.fresh_dir(spark, "initial-load"),
     )
+
+
+def case_progress(spark: SparkSession, folder: str) -> DataFrame:
+    models = _models(spark, folder)
+    return analysis.case_progress(models.dim_case, models.bridge_decision_case, models.dim_decision)
+
+
+def decisive_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.decisive_parties(_models(spark, folder).party_votes_keyed)
+
+
+def party_seats_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    models = _models(spark, folder)
+    return analysis.party_seats_over_time(models.bridge_party_membership, models.dim_party)
+
+
+def audit_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return audit.audit_feed_fields(read_feed_pages(spark, folder))
+
+
+def reconcile_with_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return audit.reconcile_with_snapshot(read_logs(spark, folder), read_snapshot_pages(spark, folder))
+
+
+def restated_figures(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return audit.restated_figures(spark, read_logs(spark, folder))
