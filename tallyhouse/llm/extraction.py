@@ -35,6 +35,7 @@ IN_HEAD = frozenset("base link meta noframes noscript script style template titl
 CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 SPACE = re.compile(r"\s+")
 NAME = re.compile(r"[a-z]+")
+BROKEN_TAG = re.compile(r"</?[a-zA-Z]")
 
 
 class Blocks(HTMLParser):
@@ -110,9 +111,11 @@ class Blocks(HTMLParser):
 
 
 def blocks(html: str) -> list[tuple[str, int, tuple[str, ...], frozenset[str]]]:
-    """The page's leaf blocks in order; markup that is broken off counts as far as it goes."""
+    """The page's leaf blocks in order; a tag that is broken off at the end of the page is no text."""
     page = Blocks()
     page.feed(html)
+    if BROKEN_TAG.match(page.rawdata):
+        page.rawdata = ""
     page.close()
     page.finish()
     return page.found
