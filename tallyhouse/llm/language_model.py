@@ -1,15 +1,14 @@
-"""Log-probabilities of texts under a word model of the corpus, as a backoff automaton.
-
-The model has a state for every word and one, the root, without context. A state's arcs
-are the words seen after it; any other word takes its failure arc to the root first.
-Counts come from all training texts and the automaton grows with them, so no task holds
-it whole: documents are dealt to blocks, and each block gets just the states and arcs
-that its own texts can reach.
-
-1. Each block sends the distinct words and word pairs of its texts, with their counts in
-   its training texts, to buckets by hash.
-2. Each bucket adds the counts up and answers every block in the order of its request.
-3. Each block builds its part of the automaton and runs its texts through it.
+"""Log-probabilities of texts under a trigram model of the corpus, as a weighted backoff automaton.
+
+The automaton has a state for every pair of successive words, one for every word, and the
+root, without context. A state's arcs are the words seen after it. Any other word takes its
+failure arc first, to the state that forgets the older word. Counts come from all training
+texts and the automaton grows with them, so no task holds it whole: documents are dealt to
+blocks, and each block gets just the states and arcs that its own texts can reach.
+
+1. Each block sends the distinct words, pairs and triples of its texts, with their counts in
+   its training texts, through the exchange, which tells it their counts in the whole corpus.
+2. Each block builds its part of the automaton and runs its texts through it.
 """
 
 from __future__ import annotations
@@ -19,135 +18,118 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokens import shares
+from tallyhouse.llm.exchange import MESSAGE_DDL, Exchange
+from tallyhouse.llm.tokens import SHARE_BYTES, shares
 from tallyhouse.llm.words import Words, mix
 
 END = np.uint64(0)  # closes every text, and is the state in which the next one starts
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Numbers by byte plane, so that the shuffle's compression finds the empty planes."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+SPARE_BITS = 20  # of a pair's or triple's hash, beyond those that number every byte of the corpus
+STEPS = 1 << 16  # words read at once from a block's arrays
+NO_ARC = 1.0  # stands for the weight of an arc that does not exist; weights are 0 at most
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 class Block:
-    """The words of one block's texts, each text closed by an end, and their pairs."""
+    """The words of one block's texts, each text closed by an end, their pairs and triples.
+
+    ``keys`` lists the distinct hashes of each, and ``at`` where each place's own stand there.
+    No triple crosses texts: that of a text's first word is a blank.
+    """
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, texts: pa.ChunkedArray, shift: int):
         found = Words(texts)
-        self.tokens = np.insert(found.hashes, found.rows[1:], END)
+        words = np.insert(found.hashes, found.rows[1:], END)
         self.ends = found.rows + np.arange(len(found.rows))
-        before = np.concatenate([[END], self.tokens[:-1]])
-        pairs = mix(before * np.uint64(0xD1342543DE82EF95) + self.tokens)
-        self.words, self.word = np.unique(self.tokens, return_inverse=True)
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
-        self.state = np.concatenate([[0], self.word[:-1]])  # END sorts first
-
-    def counts(self, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word and pair stands in the texts marked ``train``."""
+        self.first = np.zeros(len(words), bool)
+        self.first[self.ends[:-1]] = True
+        pairs = mix(np.concatenate([[END], words[:-1]]) * _FACTOR + words)
+        triples = mix(np.concatenate([[END], pairs[:-1]]) * _FACTOR + words)
+        triples[self.first] = 0
+        self.keys, self.at = [], []
+        for hashes, low in ((words, 0), (pairs, shift), (triples, shift)):
+            keys, at = np.unique(hashes >> np.uint64(low) << np.uint64(low), return_inverse=True)
+            self.keys.append(keys)
+            self.at.append(at.astype(np.int32))
+
+    def counts(self, train: np.ndarray) -> list[np.ndarray]:
+        """How often each word, pair and triple stands in the texts marked ``train``."""
         learnt = np.repeat(train, np.diff(self.ends))
-        return (
-            np.bincount(self.word[learnt], minlength=len(self.words)),
-            np.bincount(self.pair[learnt], minlength=len(self.pairs)),
-        )
+        return [np.bincount(at[learnt], minlength=len(keys)) for at, keys in zip(self.at, self.keys)]
 
-    def cuts(self, keys: np.ndarray, buckets: int) -> np.ndarray:
-        """Where each bucket's share of the sorted keys begins, and the end."""
-        edges = [(k << 64) // buckets for k in range(1, buckets)]
-        return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]])
 
-
-def _request(buckets: int):
+def _request(exchange: Exchange):
     def run(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        block = Block(docs.column("text"))
-        rows = {"block": [key[0].as_py()] * buckets, "bucket": list(range(buckets))}
-        counts = block.counts(docs.column("train").to_numpy())
-        for name, keys, count in zip(("words", "pairs"), (block.words, block.pairs), counts):
-            cuts = block.cuts(keys, buckets)
-            parts = list(zip(cuts[:-1], cuts[1:]))
-            rows[name] = [pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts]
-            rows[f"{name}_count"] = [pack(count[a:b].astype(np.uint32)) for a, b in parts]
-        return pa.table(rows, REQUEST)
+        block = Block(docs.column("text"), exchange.shifts[-1])
+        return exchange.send(key[0].as_py(), 0, block.keys, block.counts(docs.column("train").to_numpy()))
 
     return run
 
 
-REQUEST = pa.schema(
-    [("block", pa.int64()), ("bucket", pa.int64())]
-    + [(name, pa.binary()) for name in ("words", "words_count", "pairs", "pairs_count")]
-)
-REQUEST_DDL = (
-    "block bigint, bucket bigint, words binary, words_count binary, pairs binary, pairs_count binary"
-)
-ANSWER_DDL = "block bigint, bucket bigint, words binary, pairs binary, tokens bigint, distinct_words bigint"
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """One bucket's totals for each block, and its share of the corpus."""
-    out = {"block": requests.column("block"), "bucket": requests.column("bucket")}
-    for name in ("words", "pairs"):
-        keys = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in requests.column(name).to_pylist()]
-        counts = [unpack(x, np.uint32) for x in requests.column(f"{name}_count").to_pylist()]
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)
-        ends = np.cumsum([len(x) for x in keys])[:-1]
-        out[name] = pa.array([pack(x) for x in np.split(totals[which], ends)], pa.binary())
-        if name == "words":
-            out["tokens"] = pa.array(np.full(len(keys), totals.sum()))
-            out["distinct_words"] = pa.array(np.full(len(keys), (totals > 0).sum()))
-    return pa.table(out)
-
-
 class BackoffAutomaton:
     """The states and arcs one block's texts can reach, with their log10 weights.
 
-    A pair's weight is its smoothed probability after its state,
-    (c(pair) + strength * p(word)) / (c(state) + strength); the failure arc carries what
-    that leaves for unseen pairs. Root arcs are add-one word probabilities, p.
+    An arc's weight is the word's smoothed probability after its state,
+    (c(state, word) + strength * p) / (c(state) + strength), where p is its probability after
+    the state that the failure arc leads to. The failure arc carries what that leaves for
+    unseen words. Root arcs are add-one word probabilities.
     """
 
-    def __init__(self, words: np.ndarray, tokens: int, distinct: int, strength: float):
-        self.root = np.log10((words + 1) / (tokens + distinct + 1))
-        self.failure = np.log10(strength / (words + strength))
-        self.words, self.strength = words, strength
-
-    def run(self, state: np.ndarray, word: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
-        """The weight of every step of texts read from left to right.
-
-        After a word the automaton is in that word's state, so all steps are known at once.
+    def __init__(self, block: Block, counts: list[np.ndarray], tokens: int, distinct: int, strength: float):
+        word, pair, triple = (count.astype(float)[at] for count, at in zip(counts, block.at))
+        before = np.concatenate([[counts[0][0]], word[:-1]])  # an end's hash sorts first
+        before_pair = np.concatenate([[0.0], pair[:-1]])
+        before_pair[block.first] = 0  # a text starts in the state of one end
+        root = (word + 1) / (tokens + distinct + 1)
+        after_word = (pair + strength * root) / (before + strength)
+        after_pair = (triple + strength * after_word) / (before_pair + strength)
+        self.root = np.log10(root)
+        self.word_arc = np.where(pair > 0, np.log10(after_word), NO_ARC)
+        self.word_failure = np.log10(strength / (before + strength))
+        self.pair_arc = np.where((triple > 0) & ~block.first, np.log10(after_pair), NO_ARC)
+        self.pair_failure = np.log10(strength / (before_pair + strength))
+
+    def run(self) -> np.ndarray:
+        """The weight of each word, reading the texts once from left to right.
+
+        ``context`` is the state's number of words. The arcs that leave the states of either
+        length at a place stand in the arrays at that place.
         """
-        prior = self.strength * 10 ** self.root[word]
-        arc = np.log10((pair_count + prior) / (self.words[state] + self.strength))
-        return np.where(pair_count > 0, arc, self.failure[state] + self.root[word])
-
-
-def _score(buckets: int, strength: float):
+        columns = (self.pair_arc, self.pair_failure, self.word_arc, self.word_failure, self.root)
+        weights, context = np.empty(len(self.root)), 1
+        for start in range(0, len(weights), STEPS):
+            taken = []
+            for pair_arc, pair_failure, word_arc, word_failure, root in zip(
+                *(column[start : start + STEPS].tolist() for column in columns)
+            ):
+                if context == 2 and pair_arc != NO_ARC:
+                    taken.append(pair_arc)
+                    continue
+                weight = pair_failure if context == 2 else 0.0
+                if word_arc != NO_ARC:
+                    taken.append(weight + word_arc)
+                    context = 2
+                else:
+                    taken.append(weight + word_failure + root)
+                    context = 1
+            weights[start : start + STEPS] = taken
+        return weights
+
+
+def _score(exchange: Exchange, strength: float):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(docs.column("text"))
-        order = np.argsort(answers.column("bucket").to_numpy())
-        words, pairs = (
-            np.concatenate([unpack(column[int(k)].as_py(), np.int64) for k in order])
-            for column in (answers.column("words"), answers.column("pairs"))
-        )
-        tokens = pa.compute.sum(answers.column("tokens")).as_py()
-        distinct = pa.compute.sum(answers.column("distinct_words")).as_py()
-        automaton = BackoffAutomaton(words, tokens, distinct, strength)
-        steps = automaton.run(block.state, block.word, pairs[block.pair])
+        block = Block(docs.column("text"), exchange.shifts[-1])
+        counts, (tokens, *_), (distinct, *_) = exchange.read(answers)
+        automaton = BackoffAutomaton(block, counts, tokens, distinct, strength)
         begin = block.ends[:-1]
         return pa.table(
             {
                 "doc_id": docs.column("doc_id"),
                 "train": docs.column("train"),
                 "n_tokens": np.diff(block.ends),
-                "n_known": np.add.reduceat((words > 0)[block.word].astype(np.int64), begin),
+                "n_known": np.add.reduceat((counts[0] > 0)[block.at[0]].astype(np.int64), begin),
                 "train_tokens": np.full(len(docs), tokens),
-                "base_score": np.add.reduceat(automaton.root[block.word], begin),
-                "score": np.add.reduceat(steps, begin),
+                "base_score": np.add.reduceat(automaton.root, begin),
+                "score": np.add.reduceat(automaton.run(), begin),
             }
         )
 
@@ -160,24 +142,30 @@ def score_documents(docs: DataFrame, strength: float = 20.0) -> DataFrame:
     ``score`` is the automaton's log10 probability of the whole text and ``base_score`` that
     of its words without context; both count the end of the text as a token, as ``n_tokens``
     does. ``n_known`` tokens occur in the ``train_tokens`` of the training texts. A null
-    text is empty; a null ``train`` means no. ``strength`` is how many observations the
-    words without context weigh against a state's own. A block's texts are held by one
-    task, so the texts are summed first and the number of blocks follows their size.
+    text is empty; a null ``train`` means no. An empty table gives no rows, repeated rows are
+    scored and learnt from one by one, and other columns are not read. ``strength`` is how
+    many observations a state's shorter context weighs against its own.
+
+    A block's texts are held by one task, so the texts are summed first and the number of
+    blocks follows their size. Hashes of pairs and triples have ``SPARE_BITS`` bits more than
+    it takes to number the corpus's bytes, so that an unseen one is taken for a seen one less
+    than once in a million times; words have 64 bits.
     """
     blocks = shares(docs)
+    shift = max(0, 64 - SPARE_BITS - (blocks * SHARE_BYTES).bit_length())
+    exchange = Exchange(blocks, (0, shift, shift))
     dealt = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("text").cast("string"),
         F.coalesce("train", F.lit(False)).alias("train"),
         F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(blocks)).alias("block"),
     ).repartition(blocks, "block")
-    requests = dealt.groupBy("block").applyInArrow(_request(blocks), REQUEST_DDL)
-    answers = requests.groupBy("bucket").applyInArrow(_answer, ANSWER_DDL)
+    answers = exchange.totals(dealt.groupBy("block").applyInArrow(_request(exchange), MESSAGE_DDL))
     return (
         dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy("node"))
         .applyInArrow(
-            _score(blocks, strength),
+            _score(exchange, strength),
             "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
             "base_score double, score double",
         )

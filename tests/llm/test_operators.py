@@ -19,6 +19,7 @@ from tallyhouse.llm import (
     chat,
     components,
     decontamination,
+    exchange,
     extraction,
     language_model,
     neighbours,
@@ -131,8 +132,8 @@ def test_tasks_hold_no_more_text_when_the_corpus_grows(docs, monkeypatch):
     grouped = sorted(map(tuple, similar.similar_documents(docs).collect()), key=str)
     monkeypatch.setattr(tokens, "SHARE_BYTES", size // 20)
     assert tokens.shares(docs) in (20, 21)
-    dealt, request = [], language_model._request
-    monkeypatch.setattr(language_model, "_request", lambda blocks: dealt.append(blocks) or request(blocks))
+    dealt, ways = [], language_model.Exchange
+    monkeypatch.setattr(language_model, "Exchange", lambda blocks, shifts: dealt.append(blocks) or ways(blocks, shifts))
     lowest = similar._lowest_hashes
     monkeypatch.setattr(similar, "_lowest_hashes", lambda *a: dealt.append(a[-1]) or lowest(*a))
     again = sorted(map(tuple, language_model.score_documents(docs.withColumn("train", F.lit(True))).collect()), key=str)
@@ -141,22 +142,30 @@ def test_tasks_hold_no_more_text_when_the_corpus_grows(docs, monkeypatch):
     assert len(dealt) == 2 and min(dealt) >= 20
 
 
-def test_corpus_scores_match_counts_by_hand(docs):
+@pytest.mark.parametrize("fan", [4096, 2])
+def test_corpus_scores_match_counts_by_hand(docs, monkeypatch, fan):
+    monkeypatch.setattr(exchange, "FAN", fan)  # 2: totals take several hops
     marked = docs.withColumn("train", F.col("doc_id") % 3 != 0)
-    rows, learnt, pairs = marked.collect(), Counter(), Counter()
+    rows, learnt, pairs, triples = marked.collect(), Counter(), Counter(), Counter()
     for r in rows:
         own = [*split(r["text"]), None]
         if r["train"]:
             learnt.update(own)
             pairs.update(zip([None, *own], own))
+            triples.update(zip([None, *own], own, own[1:]))
     total, distinct, strength = sum(learnt.values()), len(learnt), 20.0
     expected = {}
     for r in rows:
         own, base, score = [*split(r["text"]), None], 0.0, 0.0
-        for before, word in zip([None, *own], own):
+        for i, word in enumerate(own):
+            before = own[i - 1] if i else None
             p = (learnt[word] + 1) / (total + distinct + 1)
             base += math.log10(p)
-            score += math.log10((pairs[before, word] + strength * p) / (learnt[before] + strength))
+            p = (pairs[before, word] + strength * p) / (learnt[before] + strength)
+            if i:
+                context = (own[i - 2] if i > 1 else None, before)
+                p = (triples[*context, word] + strength * p) / (pairs[context] + strength)
+            score += math.log10(p)
         expected[r["doc_id"]] = (len(own), sum(learnt[w] > 0 for w in own), total, base, score)
     got = language_model.score_documents(marked, strength).collect()
     assert len(got) == len(rows)
@@ -165,6 +174,15 @@ def test_corpus_scores_match_counts_by_hand(docs):
         assert r[5:] == pytest.approx(expected[r["doc_id"]][3:], rel=1e-9)
 
 
+def test_texts_that_occur_twice_are_likelier(spark):
+    texts = made_up_texts(40)
+    rows = [(i, text, True) for i, text in enumerate(texts + texts[:10])]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean"))
+    once = language_model.score_documents(spark.createDataFrame(rows[:40], "doc_id bigint, text string, train boolean"))
+    twice, alone = ({r["doc_id"]: r["score"] for r in x.collect()} for x in (got, once))
+    assert all(twice[i] > alone[i] for i in range(10))
+
+
 def test_encoding_word_by_word_is_encoding_whole_texts():
     encoder = tokens.Encoder(tokens.read_tokenizer(tokens.default_tokenizer()))
     texts = ["", None, "ΑΣ ΑΣ. x", "a <|endoftext|> c<|startoftext|>d", "é É ĠĠ", "I'll DON'T 12a ３", "z q\x1cw\x00", "　"]
