@@ -106,10 +106,9 @@ class Exchange:
             for total, (_, _, which, ends) in zip(totals, merged)
         ]
         rows = len(messages)
-        columns = [messages.column("sender"), [node % self.fan] * rows, list(zip(*split)), [sums] * rows, [distinct] * rows]
-        return pa.table(
-            [c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, ANSWER)], schema=ANSWER
-        )
+        senders = messages.column("sender").to_pylist()
+        columns = [senders, [node % self.fan] * rows, list(zip(*split)), [sums] * rows, [distinct] * rows]
+        return pa.table([pa.array(c, field.type) for c, field in zip(columns, ANSWER)], schema=ANSWER)
 
     def _total(self) -> Callable:
         def run(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:

@@ -42,14 +42,27 @@ class Block:
         self.ends = found.rows + np.arange(len(found.rows))
         self.first = np.zeros(len(words), bool)
         self.first[self.ends[:-1]] = True
-        pairs = mix(np.concatenate([[END], words[:-1]]) * _FACTOR + words)
-        triples = mix(np.concatenate([[END], pairs[:-1]]) * _FACTOR + words)
-        triples[self.first] = 0
         self.keys, self.at = [], []
-        for hashes, low in ((words, 0), (pairs, shift), (triples, shift)):
-            keys, at = np.unique(hashes >> np.uint64(low) << np.uint64(low), return_inverse=True)
-            self.keys.append(keys)
-            self.at.append(at.astype(np.int32))
+        del found  # the spans of the words, which take more memory than the texts
+        self._number(words)
+        grams = self._longer(words, words)
+        self._number(grams, shift)
+        grams = self._longer(grams, words)
+        grams[self.first] = 0
+        self._number(grams, shift)
+
+    @staticmethod
+    def _longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The hash of each place's word after the gram that ends before it; the first comes after an end."""
+        before = np.concatenate([[END], grams[:-1]])
+        before *= _FACTOR
+        before += words
+        return mix(before)
+
+    def _number(self, hashes: np.ndarray, shift: int = 0) -> None:
+        keys, at = np.unique(hashes >> np.uint64(shift) << np.uint64(shift), return_inverse=True)
+        self.keys.append(keys)
+        self.at.append(at.astype(np.int32))
 
     def counts(self, train: np.ndarray) -> list[np.ndarray]:
         """How often each word, pair and triple stands in the texts marked ``train``."""
@@ -75,32 +88,41 @@ class BackoffAutomaton:
     """
 
     def __init__(self, block: Block, counts: list[np.ndarray], tokens: int, distinct: int, strength: float):
-        word, pair, triple = (count.astype(float)[at] for count, at in zip(counts, block.at))
-        before = np.concatenate([[counts[0][0]], word[:-1]])  # an end's hash sorts first
-        before_pair = np.concatenate([[0.0], pair[:-1]])
-        before_pair[block.first] = 0  # a text starts in the state of one end
-        root = (word + 1) / (tokens + distinct + 1)
+        self.block, self.counts, self.strength = block, counts, strength
+        self.total = tokens + distinct + 1
+
+    def arcs(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What leaves the states at these successive places: arc and failure arc of pair and word, and root arc."""
+
+        def count(order: int, where: np.ndarray) -> np.ndarray:
+            return self.counts[order][self.block.at[order][where]].astype(float)
+
+        first, strength = self.block.first[places], self.strength
+        pair, triple = count(1, places), count(2, places)
+        before = count(0, places - 1)  # the place before the first one is the last one, an end too
+        before_pair = np.where(first, 0, count(1, places - 1))  # a text starts in the state of one end
+        root = (count(0, places) + 1) / self.total
         after_word = (pair + strength * root) / (before + strength)
         after_pair = (triple + strength * after_word) / (before_pair + strength)
-        self.root = np.log10(root)
-        self.word_arc = np.where(pair > 0, np.log10(after_word), NO_ARC)
-        self.word_failure = np.log10(strength / (before + strength))
-        self.pair_arc = np.where((triple > 0) & ~block.first, np.log10(after_pair), NO_ARC)
-        self.pair_failure = np.log10(strength / (before_pair + strength))
+        return (
+            np.where((triple > 0) & ~first, np.log10(after_pair), NO_ARC),
+            np.log10(strength / (before_pair + strength)),
+            np.where(pair > 0, np.log10(after_word), NO_ARC),
+            np.log10(strength / (before + strength)),
+            np.log10(root),
+        )
 
-    def run(self) -> np.ndarray:
-        """The weight of each word, reading the texts once from left to right.
+    def run(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each word, reading the texts once from left to right, and that of its root arc.
 
-        ``context`` is the state's number of words. The arcs that leave the states of either
-        length at a place stand in the arrays at that place.
+        ``context`` is the state's number of words.
         """
-        columns = (self.pair_arc, self.pair_failure, self.word_arc, self.word_failure, self.root)
-        weights, context = np.empty(len(self.root)), 1
-        for start in range(0, len(weights), STEPS):
-            taken = []
-            for pair_arc, pair_failure, word_arc, word_failure, root in zip(
-                *(column[start : start + STEPS].tolist() for column in columns)
-            ):
+        size, context = len(self.block.first), 1
+        weights, roots = np.empty(size), np.empty(size)
+        for start in range(0, size, STEPS):
+            places, taken = np.arange(start, min(start + STEPS, size)), []
+            arcs = self.arcs(places)
+            for pair_arc, pair_failure, word_arc, word_failure, root in zip(*(x.tolist() for x in arcs)):
                 if context == 2 and pair_arc != NO_ARC:
                     taken.append(pair_arc)
                     continue
@@ -111,15 +133,15 @@ class BackoffAutomaton:
                 else:
                     taken.append(weight + word_failure + root)
                     context = 1
-            weights[start : start + STEPS] = taken
-        return weights
+            weights[places], roots[places] = taken, arcs[-1]
+        return weights, roots
 
 
 def _score(exchange: Exchange, strength: float):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(docs.column("text"), exchange.shifts[-1])
         counts, (tokens, *_), (distinct, *_) = exchange.read(answers)
-        automaton = BackoffAutomaton(block, counts, tokens, distinct, strength)
+        weights, roots = BackoffAutomaton(block, counts, tokens, distinct, strength).run()
         begin = block.ends[:-1]
         return pa.table(
             {
@@ -128,8 +150,8 @@ def _score(exchange: Exchange, strength: float):
                 "n_tokens": np.diff(block.ends),
                 "n_known": np.add.reduceat((counts[0] > 0)[block.at[0]].astype(np.int64), begin),
                 "train_tokens": np.full(len(docs), tokens),
-                "base_score": np.add.reduceat(automaton.root, begin),
-                "score": np.add.reduceat(automaton.run(), begin),
+                "base_score": np.add.reduceat(roots, begin),
+                "score": np.add.reduceat(weights, begin),
             }
         )
 
