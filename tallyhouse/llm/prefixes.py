@@ -137,13 +137,13 @@ def _small_parts(nodes: pa.Table) -> pa.Table:
 def _subtree_totals(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The sums of ``VALUES`` over every node's subtree: columns of ``KEY`` and ``VALUES``.
 
-    ``nodes`` also has parent_conv_id and ``weight``, the prefixes in its subtree.
+    ``nodes`` also has parent_conv_id, ``weight``, the prefixes in its subtree, and the root
+    as ``top`` and ``top_depth``, which have to be stored values: Spark turns a join on
+    constants into a cross join.
     """
     sums = [f"{name}_below" for name in VALUES]
     zero = F.lit(0).cast("bigint")
-    root = nodes.filter("depth = 0").select(F.max("conv_id")).first()[0]
-    rest = nodes.select(*KEY, "parent_conv_id", "weight", *VALUES, *(zero.alias(x) for x in sums))
-    rest = rest.withColumns({"top": F.lit(root).cast("bigint"), "top_depth": zero})
+    rest = nodes.select(*KEY, "parent_conv_id", "weight", *VALUES, *(zero.alias(x) for x in sums), "top", "top_depth")
     done, paths = [], None
     while True:
         parts = rest.groupBy("top", "top_depth").agg(F.count("*").alias("nodes"), F.max("weight").alias("all"))
@@ -273,6 +273,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         *(F.max(name).alias(name) for name in ("a_before", "b_before", "chars")),
     )
     nodes = cut(nodes)
+    root = nodes.filter("depth = 0").select(F.max("conv_id")).first()[0]
     parents = nodes.select(
         F.col("conv_id").alias("parent_conv_id"),
         (F.col("depth") + 1).alias("depth"),
@@ -286,6 +287,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
             "n_children": F.coalesce("n_children", F.lit(0)),
             "leaves": F.when(F.col("n_children") > 0, 0).otherwise(1).cast("bigint"),
             "saved": (F.col("n_convs") - 1) * F.col("chars"),
+            "top": F.lit(root).cast("bigint"),
+            "top_depth": F.lit(0).cast("bigint"),
         }
     )
     nodes = cut(nodes)
