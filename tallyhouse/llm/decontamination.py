@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.components import cut
 from tallyhouse.llm.tokens import slices, small_batches
 from tallyhouse.llm.words import Words, mix
 
@@ -126,19 +127,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     ``leaks`` is an array of (item_id, score), by item; a score of 1 is a whole copy, and
     ``least`` is the lowest that counts. ``benchmark`` has item_id and text; an item without
     an item_id is found too, and named by a null. A null text is empty, and an item without
-    words is never found. The benchmark is sent to the tasks in parts of at most
-    ``BENCHMARK_BYTES``, so each worker has to hold it; the documents may be of any number.
+    words is never found. The benchmark is sent to the tasks in parts of about
+    ``BENCHMARK_BYTES``, one after another, and the documents are written out between them.
     """
     small_batches(docs)
     benchmark = benchmark.filter("text is not null").select("item_id", F.col("text").cast("string"))
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BENCHMARK_BYTES + 1
-    found = []
     for k in range(parts):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).toArrow()
         items = Items(rows.column("item_id").combine_chunks().cast(pa.int64()), rows.column("text"))
-        found.append(_leaks(items, least)(F.col("text").cast("string")))
-    return docs.withColumn("leaks", F.array_sort(F.concat(*found)))
+        found = _leaks(items, least)(F.col("text").cast("string"))
+        if k:  # written out, so that no plan and no worker holds two parts
+            docs, found = cut(docs), F.concat("leaks", found)
+        docs = docs.withColumn("leaks", found)
+    return docs.withColumn("leaks", F.array_sort("leaks"))
 
 
 def _leaks(items: Items, least: float):
