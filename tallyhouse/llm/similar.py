@@ -1,15 +1,18 @@
 """Documents joined by the Jaccard similarity of their word shingles, exactly.
 
-Three steps keep every link and never list a group's pairs:
+Four steps keep every link and never list a group's pairs:
 
 1. Equal shingle sets are one node from the start, however many documents share them.
-2. Two sets of the wanted similarity have many of their lowest hashes in common. A set
-   without enough shared ones has no partner and goes; the others meet in cells, the
-   groups that their rarest shared hashes connect.
+2. All shingles are counted over the corpus, and each set's are ordered from rare to
+   frequent. Two sets of the wanted similarity share one of their rarest, so a set whose
+   rarest shingles stand nowhere else has no partner and goes. The others meet in cells, the
+   groups that their shared rare shingles connect.
 3. Within a cell a T-occurrence search finds the links: the short inverted lists are
    merged, and the few sets found often enough there are probed in the long lists. Sets
-   already connected are not compared again. A cell beyond ``CELL`` sets is searched in
-   blocks, every pair of blocks once.
+   already connected are not compared again.
+4. A cell beyond ``CELL`` is searched in blocks. A few sets that stand in every block
+   connect most of a group of near copies; after that, blocks are only paired where they
+   hold sets outside the cell's largest group.
 """
 
 from __future__ import annotations
@@ -18,14 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components, cut
-from tallyhouse.llm.tokens import gather, shares, slices, small_batches
+from tallyhouse.llm.exchange import MESSAGE_DDL, Exchange
+from tallyhouse.llm.tokens import SHARE_BYTES, gather, shares, slices, small_batches
 from tallyhouse.llm.words import mix, shingle_sets
 
-CELL = 10_000  # sets searched together; of 500 shingles each they take 40 MB
+CELL = 5_000_000  # shingles searched together, or with as many more; they take 40 MB
+GUIDES = 100  # sets, on average, that stand in every block of a large cell
+SPARE_BITS = 12  # of a counted shingle's hash, beyond those that number every byte of the corpus
 BROADCAST_ROWS = 2_000_000  # 24 bytes each; more rows are joined by a shuffle
 
 
@@ -52,53 +58,53 @@ def _signatures(words: int):
     return run
 
 
-def _lowest_hashes(words: int, percent: int, buckets: int):
-    """Every set's lowest hashes, dealt to buckets by hash and packed by batch."""
+class Block:
+    """The different shingle sets of one block's texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = {node_of(s): s for s in shingle_sets(part.column("text"), words) if len(s)}
-                if not sets:
-                    continue
-                sizes = np.fromiter(map(len, sets.values()), np.int64)
-                taken = 2 * (sizes - least_overlap(sizes, percent)) + 1
-                keys = np.concatenate([s[:k] for s, k in zip(sets.values(), taken.tolist())])
-                taken = np.minimum(taken, sizes)
-                bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                found = np.unique(bucket)
-                cuts = np.searchsorted(bucket[order], np.append(found, buckets))
-                columns = [
-                    keys[order],
-                    np.repeat(np.fromiter(sets, np.int64), taken)[order],
-                    np.repeat(sizes.astype(np.int32), taken)[order],
-                ]
-                blobs = [[c[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for c in columns]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), *(pa.array(b, pa.binary()) for b in blobs)],
-                    ["bucket", "keys", "nodes", "sizes"],
-                )
+    ``keys`` lists the distinct shingles without their lowest ``shift`` bits, and ``at`` where
+    each one of ``shingles``, all sets one after another, stands there.
+    """
 
-    return run
+    def __init__(self, texts: pa.ChunkedArray, words: int, shift: int):
+        sets = {node_of(s): s for s in shingle_sets(texts, words) if len(s)}
+        self.nodes = np.fromiter(sets, np.int64, len(sets))
+        self.sizes = np.fromiter(map(len, sets.values()), np.int64, len(sets))
+        self.shingles = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+        self.keys, self.at = np.unique(self.shingles >> np.uint64(shift) << np.uint64(shift), return_inverse=True)
 
+    def rarest(self, totals: np.ndarray, percent: int) -> pa.Table:
+        """Each set's rarest shingles, as many as a similar set can't lack all, if they stand elsewhere too.
+
+        ``totals`` has the sets that hold each of ``keys``. Any order of shingles will do that is
+        the same for all sets.
+        """
+        often = totals[self.at]
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        order = np.lexsort((self.shingles, often, owner))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        spare = self.sizes - least_overlap(self.sizes, percent)
+        taken = order[(rank <= np.repeat(spare, self.sizes)) & (often[order] > 1)]
+        return pa.table({"node": self.nodes[owner[taken]], "key": self.keys[self.at[taken]].view(np.int64)})
 
-def _shared(packed: pa.Table) -> pa.Table:
-    """The hashes of one bucket that stand in several sets, with the number of sets."""
-    keys, nodes, sizes = (
-        np.frombuffer(b"".join(packed.column(name).to_pylist()), kind)
-        for name, kind in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32))
-    )
-    order = np.lexsort((nodes, keys))
-    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-    keys, nodes, sizes = keys[new], nodes[new], sizes[new]
-    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    often = counts[which]
-    keep = often > 1
-    columns = [nodes[keep], sizes[keep].astype(np.int64), keys[keep].view(np.int64), often[keep].astype(np.int64)]
-    return pa.table(dict(zip(["node", "size", "key", "sets"], columns)))
+
+def _shared_rare_shingles(texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rarest shingles of every set: columns ``node`` and ``key``, some rows repeated."""
+    blocks = shares(texts)
+    shift = max(0, 64 - SPARE_BITS - (blocks * SHARE_BYTES).bit_length())
+    exchange = Exchange(blocks, (shift,))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    dealt = texts.select("text", block).repartition(blocks, "block")
+
+    def count(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
+        own = Block(docs.column("text"), words, shift)
+        return exchange.send(key[0].as_py(), 0, [own.keys], [np.bincount(own.at, minlength=len(own.keys))])
+
+    def choose(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        (totals,), _, _ = exchange.read(answers)
+        return Block(docs.column("text"), words, shift).rarest(totals, percent)
+
+    answers = exchange.totals(dealt.groupBy("block").applyInArrow(count, MESSAGE_DDL))
+    return dealt.groupBy("block").cogroup(answers.groupBy("node")).applyInArrow(choose, "node bigint, key bigint")
 
 
 def _full_sets(words: int):
@@ -156,6 +162,70 @@ def search(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def _links(texts: DataFrame, tasks: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links (a, b) that connect what is similar among the sets of each task.
+
+    ``tasks`` has a set's ``node``, the document ``rep`` that has it, and a task's name: task, i, j.
+    """
+    tasks = cut(tasks)
+    sets = texts.mapInArrow(_full_sets(words), "rep bigint, node bigint, shingles binary")
+    same = (sets["node"] == tasks["node"]) & sets["rep"].eqNullSafe(tasks["rep"])
+    wanted = F.broadcast(tasks) if tasks.count() <= BROADCAST_ROWS else tasks
+
+    def find(cell: pa.Table) -> pa.Table:
+        nodes, first = np.unique(cell.column("node").to_numpy(), return_index=True)
+        shingles = cell.column("shingles").take(pa.array(first)).to_pylist()
+        groups = search([np.frombuffer(s, np.uint64) for s in shingles], percent)
+        linked = groups != np.arange(len(groups))
+        return pa.table({"a": nodes[linked], "b": nodes[groups[linked]]})
+
+    found = sets.join(wanted, same).select("task", "i", "j", sets["node"], "shingles")
+    return cut(found.groupBy("task", "i", "j").applyInArrow(find, "a bigint, b bigint"))
+
+
+def _blocks(shingles: str) -> Column:
+    return F.ceil(F.col(shingles) / CELL)
+
+
+def _first_tasks(placed: DataFrame, shared: int) -> DataFrame:
+    """Small cells whole, ``shared`` tasks for all of them; large ones by block, each with the guides."""
+    none = F.lit(-1).cast("bigint")
+    small = placed.filter(_blocks("all") <= 1).select(
+        "node", "rep", F.pmod("cell", F.lit(shared)).alias("task"), none.alias("i"), none.alias("j")
+    )
+    every = F.sequence(F.lit(0).cast("bigint"), _blocks("all") - 1)
+    guide = F.pmod(F.xxhash64("node", F.lit("guide")), F.col("sets")) < GUIDES
+    own = F.array(F.pmod(F.xxhash64("node"), _blocks("all")))
+    large = placed.filter(_blocks("all") > 1)
+    return small.unionByName(
+        large.select("node", "rep", F.col("cell").alias("task"), F.explode(F.when(guide, every).otherwise(own)).alias("i"), none.alias("j"))
+    )
+
+
+def _second_tasks(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Every two blocks of a large cell, unless both are of its largest group so far."""
+    groups = components(links).withColumnRenamed("root", "group")
+    large = large.drop("all").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = large.groupBy("cell", "group").agg(F.sum("size").alias("size"))
+    sizes = sizes.groupBy("cell").agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("all"))
+    sizes = sizes.select(
+        "cell",
+        F.col("main.group").alias("main"),
+        _blocks("main.size").alias("mains"),
+        F.ceil((F.col("all") - F.col("main.size")) / CELL).alias("others"),
+    )
+    large = large.join(sizes.filter("others > 0"), "cell")
+    is_main, number = F.col("group") == F.col("main"), F.xxhash64("node")
+    block = F.when(is_main, F.col("others") + F.pmod(number, F.col("mains"))).otherwise(F.pmod(number, F.col("others")))
+    last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
+    paired = large.select(
+        "node", "rep", "cell", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("other")
+    )
+    return paired.select(
+        "node", "rep", F.col("cell").alias("task"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    )
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its shingle count and its component.
 
@@ -167,62 +237,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     signed = cut(texts.mapInArrow(_signatures(words), "doc_id bigint, node bigint, n_shingles bigint"))
-    classes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"))
+    classes = signed.filter("node is not null").groupBy("node")
+    classes = classes.agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("size"))
 
-    buckets = shares(texts)
-    packed = texts.select("text").mapInArrow(
-        _lowest_hashes(words, percent, buckets), "bucket bigint, keys binary, nodes binary, sizes binary"
-    )
-    shared = packed.groupBy("bucket").applyInArrow(_shared, "node bigint, size bigint, key bigint, sets bigint")
-    # A partner is no smaller than this, and has at least ``need`` of the lowest hashes too;
-    # so the need - 1 most frequent ones can go, and each pair still meets at its rarest.
-    smallest = F.ceil(F.col("size") * percent / 100)
-    need = smallest - F.ceil(smallest * percent / 100) + 1
-    met = (
-        shared.groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("keys"))
-        .withColumn("rare", F.size("keys") - need + 1)
-        .filter("rare > 0")
-        .select("node", F.explode(F.slice("keys", 1, F.col("rare").cast("int"))).alias("k"))
-        .select("node", F.col("k.key").alias("key"))
-    )
-    met = cut(met)
-    hubs = met.groupBy("key").agg(F.min("node").alias("hub"))
+    met = cut(_shared_rare_shingles(texts, percent, words))
+    hubs = met.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
     cells = components(met.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-
-    sizes = cells.groupBy("root").agg(F.count("*").alias("sets"))
-    placed = cells.join(sizes, "root").join(classes, "node").withColumn("blocks", F.ceil(F.col("sets") / CELL))
-    # Small cells share tasks; of a large one, every two blocks make a task.
-    small = placed.filter("blocks = 1").select(
-        "node", "rep", F.pmod("root", F.lit(8 * buckets)).alias("task"), F.lit(-1).alias("i"), F.lit(-1).alias("j")
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    large = placed.filter("blocks > 1").select(
-        "node", "rep", F.col("root").alias("task"), block.alias("block"), other.alias("other")
-    )
-    tasks = cut(
-        small.unionByName(
-            large.select("node", "rep", "task", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        )
-    )
-    sets = texts.mapInArrow(_full_sets(words), "rep bigint, node bigint, shingles binary")
-    same = (sets["node"] == tasks["node"]) & sets["rep"].eqNullSafe(tasks["rep"])
-    wanted = F.broadcast(tasks) if tasks.count() <= BROADCAST_ROWS else tasks
-
-    def find(cell: pa.Table) -> pa.Table:
-        nodes, first = np.unique(cell.column("node").to_numpy(), return_index=True)
-        shingles = cell.column("shingles").take(pa.array(first)).to_pylist()
-        groups = search([np.frombuffer(s, np.uint64) for s in shingles], percent)
-        return pa.table({"a": nodes, "b": nodes[groups]})
-
-    links = (
-        sets.join(wanted, same)
-        .select("task", "i", "j", sets["node"], "shingles")
-        .groupBy("task", "i", "j")
-        .applyInArrow(find, "a bigint, b bigint")
-    )
-    groups = components(links.filter("a <> b"))
+    cells = cells.withColumnRenamed("root", "cell").join(classes, "node")
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("sets"), F.sum("size").alias("all"))
+    placed = cut(cells.join(sizes, "cell"))
+
+    links = _links(texts, _first_tasks(placed, 8 * shares(texts)), percent, words)
+    large = placed.filter(_blocks("all") > 1)
+    if large.head(1):
+        links = links.unionByName(_links(texts, _second_tasks(large, links), percent, words))
+    groups = components(links)
     named = groups.join(classes, "node")
     least = named.groupBy("root").agg(F.min("rep").alias("component_id"))
     linked = named.join(least, "root").select("node", "component_id")

@@ -101,9 +101,10 @@ def test_components_of_chains_and_stars(spark):
     assert {r["node"]: r["root"] for r in found} == {**dict.fromkeys(range(51), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
-@pytest.mark.parametrize("cell", [10_000, 3])
-def test_similar_documents_match_all_pairs(docs, monkeypatch, cell):
+@pytest.mark.parametrize("cell, guides", [(5_000_000, 100), (100, 0), (60, 1)])
+def test_similar_documents_match_all_pairs(docs, monkeypatch, cell, guides):
     monkeypatch.setattr(similar, "CELL", cell)
+    monkeypatch.setattr(similar, "GUIDES", guides)
     sets, parent = {}, {}
     for r in docs.filter("doc_id is not null").collect():
         own = split(r["text"])
@@ -125,6 +126,22 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, cell):
             assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), root(r["doc_id"]))
 
 
+def test_large_cells_of_near_copies_are_searched_in_blocks(spark, monkeypatch):
+    """Two made-up pages in many versions share half their words, and one more page links with neither."""
+    monkeypatch.setattr(similar, "CELL", 1000)
+    monkeypatch.setattr(similar, "GUIDES", 2)
+    rng = random.Random(4)
+    shared, rows = [f"both{k}" for k in range(60)], []
+    for page in range(2):
+        for _ in range(40):
+            text = shared + [f"page{page}x{k}" for k in range(40)]
+            text[rng.randrange(100)] = f"new{len(rows)}"
+            rows.append((len(rows), " ".join(text)))
+    rows.append((80, " ".join(shared + [f"third{k}" for k in range(40)])))
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 40 * 40 for i in range(81)}
+
+
 def test_tasks_hold_no_more_text_when_the_corpus_grows(docs, monkeypatch):
     size = sum(len((r["text"] or "").encode()) for r in docs.collect())
     assert tokens.shares(docs) == 8 and tokens.shares(docs.limit(0)) == 8
@@ -134,8 +151,7 @@ def test_tasks_hold_no_more_text_when_the_corpus_grows(docs, monkeypatch):
     assert tokens.shares(docs) in (20, 21)
     dealt, ways = [], language_model.Exchange
     monkeypatch.setattr(language_model, "Exchange", lambda blocks, shifts: dealt.append(blocks) or ways(blocks, shifts))
-    lowest = similar._lowest_hashes
-    monkeypatch.setattr(similar, "_lowest_hashes", lambda *a: dealt.append(a[-1]) or lowest(*a))
+    monkeypatch.setattr(similar, "Exchange", lambda blocks, shifts: dealt.append(blocks) or ways(blocks, shifts))
     again = sorted(map(tuple, language_model.score_documents(docs.withColumn("train", F.lit(True))).collect()), key=str)
     assert [r[:5] for r in again] == [r[:5] for r in scored]
     assert sorted(map(tuple, similar.similar_documents(docs).collect()), key=str) == grouped
@@ -242,6 +258,15 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert not leaks[3] and not leaks[4] and not leaks[5]
 
 
+def test_benchmark_in_parts_gives_the_same_items(spark, monkeypatch):
+    texts = made_up_texts(12, seed=8)
+    docs = spark.createDataFrame([(i, f"{a} {b}") for i, (a, b) in enumerate(zip(texts, texts[1:]))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(texts), (None, texts[3])], "item_id bigint, text string")
+    whole = sorted(map(str, decontamination.find_benchmark_items(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 1000)
+    assert sorted(map(str, decontamination.find_benchmark_items(docs, benchmark).collect())) == whole
+
+
 @pytest.mark.parametrize("length", [16, 30, 60])
 def test_benchmark_items_are_found_with_every_fifth_word_replaced(spark, length):
     """Also where an exact copy stands in another document."""
