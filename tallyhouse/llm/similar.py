@@ -46,54 +46,49 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
-def _signatures(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = shingle_sets(part.column("text"), words)
-                nodes = [node_of(s) if len(s) else None for s in sets]
-                columns = [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(map(len, sets), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n_shingles"])
-
-    return run
-
-
 class Block:
-    """The different shingle sets of one block's texts.
+    """The shingle sets of one block's texts, and each text's ``names`` and ``lengths`` of them.
 
-    ``keys`` lists the distinct shingles without their lowest ``shift`` bits, and ``at`` where
-    each one of ``shingles``, all sets one after another, stands there.
+    ``shingles`` has all different sets one after another, ``sizes`` long. ``keys`` lists the
+    distinct shingles without their lowest ``shift`` bits, and ``at`` where each one stands there.
     """
 
     def __init__(self, texts: pa.ChunkedArray, words: int, shift: int):
-        sets = {node_of(s): s for s in shingle_sets(texts, words) if len(s)}
-        self.nodes = np.fromiter(sets, np.int64, len(sets))
-        self.sizes = np.fromiter(map(len, sets.values()), np.int64, len(sets))
-        self.shingles = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+        own = shingle_sets(texts, words)
+        self.names = [node_of(s) if len(s) else None for s in own]
+        self.lengths = list(map(len, own))
+        self.sets = {name: s for name, s in zip(self.names, own) if len(s)}
+        self.sizes = np.fromiter(map(len, self.sets.values()), np.int64, len(self.sets))
+        self.shingles = np.concatenate([np.zeros(0, np.uint64), *self.sets.values()])
         self.keys, self.at = np.unique(self.shingles >> np.uint64(shift) << np.uint64(shift), return_inverse=True)
 
-    def rarest(self, totals: np.ndarray, percent: int) -> pa.Table:
-        """Each set's rarest shingles, as many as a similar set can't lack all, if they stand elsewhere too.
+    def rarest(self, totals: np.ndarray, percent: int) -> pa.Array:
+        """For each text its set's rarest shingles, as many as a similar set can't lack all, if they stand elsewhere too.
 
         ``totals`` has the sets that hold each of ``keys``. Any order of shingles will do that is
-        the same for all sets.
+        the same for all sets. Of texts with equal sets, the first has the list.
         """
         often = totals[self.at]
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.lexsort((self.shingles, often, owner))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        spare = self.sizes - least_overlap(self.sizes, percent)
-        taken = order[(rank <= np.repeat(spare, self.sizes)) & (often[order] > 1)]
-        return pa.table({"node": self.nodes[owner[taken]], "key": self.keys[self.at[taken]].view(np.int64)})
-
-
-def _shared_rare_shingles(texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The rarest shingles of every set: columns ``node`` and ``key``, some rows repeated."""
+        wanted = self.sizes - least_overlap(self.sizes, percent) + 1
+        alone = np.bincount(owner[often <= 1], minlength=len(self.sizes))
+        left = np.flatnonzero((often > 1) & (alone < wanted)[owner])
+        left = left[np.lexsort((self.shingles[left], often[left], owner[left]))]
+        own = np.bincount(owner[left], minlength=len(self.sizes))
+        rank = np.arange(len(left)) - np.repeat(np.cumsum(own) - own, own)
+        left = left[rank < (wanted - alone)[owner[left]]]
+        found = dict(zip(self.sets, np.bincount(owner[left], minlength=len(self.sizes)).tolist()))
+        ends = np.cumsum([0, *(found.pop(name, 0) for name in self.names)])
+        return pa.LargeListArray.from_arrays(ends, self.keys[self.at[left]].view(np.int64)).cast(pa.list_(pa.int64()))
+
+
+def _signatures(texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """Each document's set: its name ``node``, ``n_shingles``, and as ``keys`` its rarest shingles that others share."""
     blocks = shares(texts)
     shift = max(0, 64 - SPARE_BITS - (blocks * SHARE_BYTES).bit_length())
     exchange = Exchange(blocks, (shift,))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-    dealt = texts.select("text", block).repartition(blocks, "block")
+    dealt = texts.select("doc_id", "text", block).repartition(blocks, "block")
 
     def count(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         own = Block(docs.column("text"), words, shift)
@@ -101,10 +96,13 @@ def _shared_rare_shingles(texts: DataFrame, percent: int, words: int) -> DataFra
 
     def choose(docs: pa.Table, answers: pa.Table) -> pa.Table:
         (totals,), _, _ = exchange.read(answers)
-        return Block(docs.column("text"), words, shift).rarest(totals, percent)
+        own = Block(docs.column("text"), words, shift)
+        columns = [pa.array(own.names, pa.int64()), pa.array(own.lengths, pa.int64()), own.rarest(totals, percent)]
+        return pa.table([docs.column("doc_id"), *columns], ["doc_id", "node", "n_shingles", "keys"])
 
     answers = exchange.totals(dealt.groupBy("block").applyInArrow(count, MESSAGE_DDL))
-    return dealt.groupBy("block").cogroup(answers.groupBy("node")).applyInArrow(choose, "node bigint, key bigint")
+    both = dealt.groupBy("block").cogroup(answers.groupBy("node"))
+    return both.applyInArrow(choose, "doc_id bigint, node bigint, n_shingles bigint, keys array<bigint>")
 
 
 def _full_sets(words: int):
@@ -236,11 +234,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     """
     small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    signed = cut(texts.mapInArrow(_signatures(words), "doc_id bigint, node bigint, n_shingles bigint"))
+    signed = cut(_signatures(texts, percent, words))
     classes = signed.filter("node is not null").groupBy("node")
     classes = classes.agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("size"))
 
-    met = cut(_shared_rare_shingles(texts, percent, words))
+    met = signed.select("node", F.explode("keys").alias("key"))
     hubs = met.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
     cells = components(met.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     cells = cells.withColumnRenamed("root", "cell").join(classes, "node")
