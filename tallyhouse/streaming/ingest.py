@@ -8,9 +8,10 @@ query reads (``availableNow``, bounded by ``maxFilesPerTrigger``):
    that it let through, so a change that comes again, in a page fetched twice or in a later
    run, adds nothing, and no log has to be read.
 2. Each micro-batch is written once per entity, beside the logs, and then lands in chunks of
-   at most ``pages_per_batch`` fetched pages and so of at most 5,000 changes. A chunk's
-   files move into the logs first; one checkpoint row per entity, at the chunk's highest
-   token, and one ledger row per log follow before the next chunk begins.
+   ``pages_per_batch`` fetched pages of an entity and so of at most 5,000 of its changes. A
+   chunk's files move into the logs first; one checkpoint row per entity, at the chunk's
+   highest token, and one ledger row per log follow before the next chunk begins. These rows
+   too are written beforehand, so a chunk costs a few renames and no Spark job.
 
 A stop between rows and checkpoint leaves rows without one: the stream repeats the
 micro-batch, lands them again, and version resolution removes the copies. Pages need not
@@ -26,13 +27,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import session, specs
 from tallyhouse.sources import feed
-from tallyhouse.sources.logs import StagedRows, path_exists, table_path
+from tallyhouse.sources.logs import StagedRows, StagedTable, path_exists, table_path
 
 # Pages hold at most 250 changes, so a checkpoint follows at most 5,000 changes.
 PAGES_PER_BATCH = 20
@@ -81,6 +82,17 @@ def new_changes(pages: DataFrame, positions: dict[str, int]) -> DataFrame:
     return named.dropDuplicates(["_entity", "resume_token"])
 
 
+def chunked_pages(changes: DataFrame, pages_per_batch: int) -> DataFrame:
+    """Each entity's fetched pages with their highest token, dealt in turn to chunks.
+
+    The pages are counted, as their numbers may lie far apart: a chunk holds
+    ``pages_per_batch`` of them, but for an entity's last one.
+    """
+    pages = changes.groupBy("_entity", "fetch_id").agg(F.max("resume_token").alias("token"))
+    place = F.row_number().over(Window.partitionBy("_entity").orderBy("fetch_id")) - 1
+    return pages.withColumn("_chunk", F.floor(place / F.lit(pages_per_batch)))
+
+
 class FeedBatchWriter:
     """The ``foreachBatch`` body: land one micro-batch of new changes, rows before checkpoints."""
 
@@ -98,57 +110,76 @@ class FeedBatchWriter:
         self.landed: set[str] = set()
 
     def __call__(self, changes: DataFrame, micro_batch: int) -> None:
-        # A chunk is a run of at most ``pages_per_batch`` fetched pages, so at most
-        # that many times 250 changes; numbering needs no window over the entity.
-        chunk = F.floor(F.col("fetch_id") / F.lit(self.pages_per_batch))
-        batch_id = F.concat_ws(
-            "-", F.lit("feed"), F.col("_entity"), F.lit(self.run_stamp),
-            F.lit(str(micro_batch)), chunk.cast("string"),
-        )
         # Written once to the shared scratch folder, an entity at a time: the pages are
         # parsed once, and a lost executor recomputes from these files.
         scratch = session.fresh_dir(self.spark, f"feed-batch-{self.run_stamp}-{micro_batch}")
-        dealt = changes.withColumn("_batch_id", batch_id).withColumn("_chunk", chunk)
-        dealt.write.partitionBy("_entity").parquet(scratch)
+        changes.write.partitionBy("_entity").parquet(scratch)
         try:
-            self._land(self.spark.read.schema(dealt.schema).parquet(scratch))
+            self._land(self.spark.read.schema(changes.schema).parquet(scratch), micro_batch)
         finally:
             session.free_dir(self.spark, scratch)
 
-    def _land(self, changes: DataFrame) -> None:
+    def _land(self, changes: DataFrame, micro_batch: int) -> None:
         """Writes every entity's rows beside its log, then lands them chunk by chunk."""
-        found = changes.groupBy("_chunk", "_entity", "_batch_id").agg(F.max("resume_token").alias("token")).collect()
+        pages = chunked_pages(changes, self.pages_per_batch)
+        found = pages.groupBy("_chunk", "_entity").agg(F.max("token").alias("token")).collect()
+        if not found:
+            return
         loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
 
         def stage(name: str) -> StagedRows:
             entity = specs.BY_NAME[name]
-            mine = changes.filter(F.col("_entity") == name)
-            rows = feed.land_feed_rows(mine, entity, F.col("_batch_id"), loaded_at)
+            mine = changes.join(pages.drop("token"), ["_entity", "fetch_id"]).filter(F.col("_entity") == name)
+            batch_id = F.concat(F.lit(self._batch_id(name, micro_batch, "")), F.col("_chunk").cast("string"))
+            rows = feed.land_feed_rows(mine, entity, batch_id, loaded_at)
             return StagedRows(rows, self.log_dir, entity, parts=F.substring_index("batch_id", "-", -1))
 
-        staged = session.concurrently({name: (lambda n=name: stage(n)) for name in {r["_entity"] for r in found}})
+        names = {r["_entity"] for r in found}
+        staged: dict[str, StagedTable] = session.concurrently({name: (lambda n=name: stage(n)) for name in names})
         try:
-            for chunk in sorted({r["_chunk"] for r in found}):
-                self._land_chunk(staged, [r for r in found if r["_chunk"] == chunk])
+            staged.update(self._stage_records(staged, found, micro_batch))
+            chunks: dict[int, list[Row]] = {}
+            for row in found:
+                chunks.setdefault(row["_chunk"], []).append(row)
+            for chunk in sorted(chunks):
+                self._land_chunk(staged, chunks[chunk])
         finally:
             for rows in staged.values():
                 rows.free()
 
-    def _land_chunk(self, staged: dict[str, StagedRows], tokens: list[Row]) -> None:
-        """Moves one chunk's rows into the logs, then records its checkpoints and bytes."""
-        ledger = []
+    def _batch_id(self, name: str, micro_batch: int, chunk: int | str) -> str:
+        return f"feed-{name}-{self.run_stamp}-{micro_batch}-{chunk}"
+
+    def _stage_records(self, staged: dict[str, StagedTable], found: list[Row], micro_batch: int) -> dict[str, StagedTable]:
+        """Every chunk's checkpoints and ledger rows, written at once to land one chunk at a time."""
+        now = dt.datetime.now(dt.timezone.utc)
+        checkpoints = [
+            (r["_entity"], r["token"], "feed", self._batch_id(r["_entity"], micro_batch, r["_chunk"]), now, r["_chunk"])
+            for r in found
+        ]
+        ledger = [
+            (now, "feed", specs.BY_NAME[r["_entity"]].table, staged[r["_entity"]].size(r["_chunk"]), r["_chunk"])
+            for r in found
+        ]
+        records = {
+            "checkpoints": (checkpoints, specs.CHECKPOINT_SCHEMA),
+            "storage_ledger": (ledger, specs.LEDGER_SCHEMA),
+        }
+
+        def stage(table: str) -> StagedTable:
+            rows, schema = records[table]
+            dealt = T.StructType([*schema.fields, T.StructField("_part", T.LongType())])
+            return StagedTable(self.spark.createDataFrame(rows, dealt), table_path(self.log_dir, table))
+
+        return session.concurrently({table: (lambda t=table: stage(t)) for table in records})
+
+    def _land_chunk(self, staged: dict[str, StagedTable], tokens: list[Row]) -> None:
+        """Moves one chunk's rows into the logs, then its checkpoints and ledger rows."""
         for row in tokens:
-            written = staged[row["_entity"]].land(row["_chunk"])
-            table = specs.BY_NAME[row["_entity"]].table
-            ledger.append((dt.datetime.now(dt.timezone.utc), "feed", table, written))
+            staged[row["_entity"]].land(row["_chunk"])
             self.landed.add(row["_entity"])
-        now = dt.datetime.now(dt.timezone.utc)
-        checkpoints = [(r["_entity"], r["token"], "feed", r["_batch_id"], now) for r in tokens]
-        self._append(checkpoints, specs.CHECKPOINT_SCHEMA, "checkpoints")
-        self._append(ledger, specs.LEDGER_SCHEMA, "storage_ledger")
-
-    def _append(self, rows: list[tuple], schema: T.StructType, table: str) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(self.log_dir, table))
+        for table in ("checkpoints", "storage_ledger"):
+            staged[table].land(tokens[0]["_chunk"])
 
 
 RUNS_SCHEMA = "stamp string, finished boolean, positions map<string,bigint>"

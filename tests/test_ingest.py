@@ -114,6 +114,20 @@ def test_each_chunk_is_checkpointed_before_the_next(spark, scratch_dir, monkeypa
     assert [r["resume_token"] for r in feed_rows] == [r["resume_token"] for r in checkpoints] == [11]
 
 
+def test_chunks_hold_pages_however_far_apart_their_numbers_lie(spark, scratch_dir):
+    logs, pages = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "pages")
+    seed(spark, logs)
+    for i in range(5):
+        write_pages(spark, pages, [page(entry(11 + i, PERSON, id_=f"p{i}"))], first_id=1 + 1000 * i)
+    ingest.ingest_feed_changes(spark, pages, logs, pages_per_batch=2)
+    checkpoints = read_checkpoints(spark, logs).filter("mode = 'feed'").collect()
+    assert sorted(r["resume_token"] for r in checkpoints) == [12, 14, 15]
+    ledger = spark.read.parquet(table_path(logs, "storage_ledger")).collect()
+    path = table_path(logs, "persoon_changes")
+    landed = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f[0].isdigit()]
+    assert sorted(r["bytes_written"] for r in ledger) == sorted(landed)
+
+
 def test_missing_log_with_checkpoint_fails(spark, scratch_dir):
     logs = os.path.join(scratch_dir, "logs")
     seed(spark, logs, with_log=False)
