@@ -12,11 +12,11 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse import specs
+from tallyhouse import session, specs
 from tallyhouse.functions.dates import local_date
 from tallyhouse.operators.versions import latest_versions, loaded_by, state_changes, version_intervals
 from tallyhouse.plans.core import SCOPE_START
@@ -27,6 +27,8 @@ BELIEF_AS_OF = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 HISTORY_LENGTH = 20
 # Seat assignments reaching this instant or later belong to every sample.
 SAMPLE_ASSIGNMENTS_FROM = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+# A sample's ids of one log are sent to every task up to this many (some 40 MB).
+SENT_IDS = 1_000_000
 # JSON-lines text of timestamps keeps every microsecond and the UTC offset.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
 # Every line has every column, also those that are NULL.
@@ -191,8 +193,19 @@ def scope_snapshot(logs: dict[str, DataFrame], start: dt.date = SCOPE_START) ->
     return _union(frames)
 
 
-def _ids_where(log: DataFrame, cond: Column) -> DataFrame:
-    return log.filter(cond).select("id").distinct()
+def _found(ids: DataFrame) -> DataFrame:
+    """Distinct ids, found once: every log they select from would otherwise search for them again.
+
+    Up to ``SENT_IDS`` go to all tasks, so that the logs need no shuffle to meet them.
+    """
+    session.shared_dir(ids.sparkSession)
+    found = ids.filter(F.col("id").isNotNull()).distinct().checkpoint()
+    return F.broadcast(found) if found.count() <= SENT_IDS else found
+
+
+def _of(log: DataFrame, link: str, ids: DataFrame) -> DataFrame:
+    """The log's rows whose ``link`` is one of ``ids``."""
+    return log.join(ids.withColumnRenamed("id", link), link, "left_semi")
 
 
 def day_slice_ids(logs: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
@@ -201,41 +214,30 @@ def day_slice_ids(logs: dict[str, DataFrame], day: dt.date) -> dict[str, DataFra
     Selection follows links on any row of an id, deleted or not, so the slice is
     referentially closed whatever version a later build resolves to.
     """
-    sit = _ids_where(logs["activiteit_changes"], local_date("datum") == F.lit(day))
+    sit = _found(logs["activiteit_changes"].filter(local_date("datum") == F.lit(day)).select("id"))
 
     def by_link(table: str, link: str, parents: DataFrame) -> DataFrame:
-        return (
-            logs[table]
-            .join(parents.select(F.col("id").alias(link)), link, "left_semi")
-            .select("id")
-            .distinct()
-        )
+        return _found(_of(logs[table], link, parents).select("id"))
 
     items = by_link("agendapunt_changes", "activiteit_id", sit)
     decisions = by_link("besluit_changes", "agendapunt_id", items)
     votes = by_link("stemming_changes", "besluit_id", decisions)
-    cases = (
-        logs["besluit_changes"]
-        .join(decisions, "id", "left_semi")
-        .select(F.explode("zaak_ids").alias("id"))
-        .distinct()
-    )
+    cases = _found(_of(logs["besluit_changes"], "id", decisions).select(F.explode("zaak_ids").alias("id")))
     actors = by_link("zaak_actor_changes", "zaak_id", cases)
     since = F.lit(SAMPLE_ASSIGNMENTS_FROM)
-    assignments = _ids_where(
-        logs["fractie_zetel_persoon_changes"],
-        (F.col("van") >= since) | (F.col("tot_en_met") >= since) | F.col("tot_en_met").isNull(),
+    assignments = _found(
+        logs["fractie_zetel_persoon_changes"]
+        .filter((F.col("van") >= since) | (F.col("tot_en_met") >= since) | F.col("tot_en_met").isNull())
+        .select("id")
     )
 
     def people_of(table: str, ids: DataFrame) -> DataFrame:
-        return logs[table].join(ids, "id", "left_semi").select(F.col("persoon_id").alias("id"))
+        return _of(logs[table], "id", ids).select(F.col("persoon_id").alias("id"))
 
-    people = (
+    people = _found(
         people_of("fractie_zetel_persoon_changes", assignments)
         .unionByName(people_of("stemming_changes", votes))
         .unionByName(people_of("zaak_actor_changes", actors))
-        .filter(F.col("id").isNotNull())
-        .distinct()
     )
     return {
         "activiteit_changes": sit,
@@ -246,15 +248,15 @@ def day_slice_ids(logs: dict[str, DataFrame], day: dt.date) -> dict[str, DataFra
         "zaak_actor_changes": actors,
         "fractie_zetel_persoon_changes": assignments,
         "persoon_changes": people,
-        "fractie_changes": logs["fractie_changes"].select("id").distinct(),
-        "fractie_zetel_changes": logs["fractie_zetel_changes"].select("id").distinct(),
+        "fractie_changes": _found(logs["fractie_changes"].select("id")),
+        "fractie_zetel_changes": _found(logs["fractie_zetel_changes"].select("id")),
     }
 
 
 def day_slice_rows(logs: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
     """Every raw row (all versions, exact repeats kept) of the chosen ids, per log."""
     ids = day_slice_ids(logs, day)
-    return {t: logs[t].join(ids[t], "id", "left_semi") for t in specs.LOG_TABLES}
+    return {t: _of(logs[t], "id", ids[t]) for t in specs.LOG_TABLES}
 
 
 def latest_voting_day(logs: dict[str, DataFrame]) -> dt.date | None:

@@ -37,6 +37,18 @@ def test_slice_round_trip(spark, data_root, scratch_dir):
     )
 
 
+def test_a_slice_is_cut_without_shuffling_the_logs(spark, data_root):
+    logs = read_logs(spark, os.path.join(data_root, "sf0.001"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # no table counts as small
+    try:
+        for rows in changelog.day_slice_rows(logs, dt.date(2026, 12, 1)).values():
+            assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+
+
 def changelog_local_day(ts: dt.datetime | None) -> dt.date | None:
     from zoneinfo import ZoneInfo
 
