@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tallyhouse import session
 from tallyhouse.plans import build, jobs, quality
 from tallyhouse.plans.models import CORE, MARTS, REPORT, STAGING, Models, Report
 from tallyhouse.plans.quality import DATA_TESTS
@@ -88,3 +89,11 @@ def test_a_check_writes_only_the_columns_that_it_reads(spark, data_root):
     assert needed["stg_parties"] == ["party_id"] and needed["stg_agenda_items"] == ["agenda_item_id", "sitting_id"]
     assert needed["fct_party_vote"] == ["decided_on", "party_id", "vote_id"]
     assert not {"decision_text", "remark"} & set(needed["stg_decisions"])
+
+
+def test_only_small_tables_are_sent_through_the_driver(spark):
+    session.configure(spark)
+    decisions, votes = spark.range(500_000), spark.range(5_000_000)  # 4 MB and 40 MB
+    parties = spark.range(20)
+    plans = [votes.join(t, "id")._jdf.queryExecution().executedPlan().toString() for t in (decisions, parties)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True]
