@@ -91,6 +91,13 @@ def test_a_check_writes_only_the_columns_that_it_reads(spark, data_root):
     assert not {"decision_text", "remark"} & set(needed["stg_decisions"])
 
 
+def test_data_tests_share_the_marts_that_a_run_has_counted(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    with build.resolved_models(spark, folder, build.tested_tables, checked=False) as models:
+        for check, mart in ((quality.check_agreement_counts, "mart_party_agreement"), (quality.check_single_row, "mart_overview")):
+            assert {os.path.basename(os.path.dirname(f)) for f in check(models).inputFiles()} == {mart}
+
+
 def test_only_small_tables_are_sent_through_the_driver(spark):
     session.configure(spark)
     decisions, votes = spark.range(500_000), spark.range(5_000_000)  # 4 MB and 40 MB
