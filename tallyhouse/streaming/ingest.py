@@ -70,11 +70,12 @@ def new_changes(pages: DataFrame, positions: dict[str, int]) -> DataFrame:
     """The entries of a stream of pages that are above ``positions``, each (entity, token) once.
 
     An entry of an entity without a position fails the stream instead of landing silently.
-    The state holds two short values for each change that ever landed.
+    The state holds two short values for each change that ever landed. Pages are dealt to all
+    tasks before they are parsed, since one file may hold very many.
     """
     starts = F.create_map(*[F.lit(x) for e in specs.ENTITIES if e.name in positions for x in (e.name.lower(), positions[e.name])])
     names = F.create_map(*[F.lit(x) for e in specs.ENTITIES for x in (e.name.lower(), e.name)])
-    parsed = feed.parse_feed_pages(pages)
+    parsed = feed.parse_feed_pages(pages.repartition("fetch_id"))
     start = F.try_element_at(starts, F.lower("entity"))
     unknown = F.raise_error(F.concat(F.lit("feed entity never bootstrapped: "), F.col("entity")))
     above = F.when(start.isNull(), unknown.cast("boolean")).otherwise(F.col("resume_token") > start)

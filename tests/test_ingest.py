@@ -128,6 +128,13 @@ def test_chunks_hold_pages_however_far_apart_their_numbers_lie(spark, scratch_di
     assert sorted(r["bytes_written"] for r in ledger) == sorted(landed)
 
 
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch_dir):
+    write_pages(spark, scratch_dir, [page(entry(11 + i, PERSON)) for i in range(3)])
+    stream = spark.readStream.schema(specs.FEED_PAGE_SCHEMA).parquet(scratch_dir)
+    plan = ingest.new_changes(stream, {"Persoon": 10})._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [fetch_id" in plan[plan.index("MapInPandas"):]
+
+
 def test_missing_log_with_checkpoint_fails(spark, scratch_dir):
     logs = os.path.join(scratch_dir, "logs")
     seed(spark, logs, with_log=False)
